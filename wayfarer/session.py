@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -59,3 +61,25 @@ def run_folder(spark: SparkSession, job: str) -> str:
     runs never touch each other's files.
     """
     return f"{shared_root(spark)}/wayfarer/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by executor Python workers.
+
+    Only the steps that run Python on executors (grouped streaming state,
+    fetch transports) need it. The package is zipped on the driver and
+    distributed with ``addPyFile``, once per session.
+    """
+    if spark.conf.get("spark.wayfarer.shipped", "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="wayfarer-pkg-"), "wayfarer.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, parent))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("spark.wayfarer.shipped", "true")
