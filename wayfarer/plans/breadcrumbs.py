@@ -262,3 +262,67 @@ UNION ALL
 SELECT msg_id, event_no_trip, vehicle_id, tstamp, gps_latitude, gps_longitude, NULL, row_reason
 FROM r WHERE row_reason IS NOT NULL
 """
+
+ACCEPTED_READINGS_SQL = f"""
+SELECT msg_id, trip_id, vehicle_id, tstamp, latitude, longitude, speed
+FROM ({SCORED_READINGS_SQL}) WHERE outcome = 'accepted'
+"""
+
+REFUSED_READINGS_SQL = f"""
+SELECT msg_id, trip_id, outcome AS reason FROM ({SCORED_READINGS_SQL}) WHERE outcome <> 'accepted'
+"""
+
+OUTCOME_COUNTS_SQL = f"""
+WITH s AS ({SCORED_READINGS_SQL}),
+o(outcome) AS (VALUES {", ".join(f"('{o}')" for o in OUTCOMES)})
+SELECT o.outcome, count(s.msg_id) AS readings, count(s.msg_id) / (SELECT count(*) FROM s) AS share
+FROM o LEFT JOIN s ON s.outcome = o.outcome GROUP BY o.outcome
+"""
+
+TRIP_SPEED_SUMMARY_SQL = f"""
+SELECT trip_id, count(*) AS readings, min(speed) AS min_speed, max(speed) AS max_speed, avg(speed) AS avg_speed
+FROM ({ACCEPTED_READINGS_SQL}) GROUP BY trip_id
+"""
+
+TRIP_FIRST_READINGS_SQL = f"""
+SELECT trip_id, msg_id, vehicle_id, tstamp, latitude, longitude, speed FROM (
+  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY tstamp, msg_id) AS rn
+  FROM ({ACCEPTED_READINGS_SQL})) WHERE rn = 1
+"""
+
+SLOWEST_READING_SQL = f"""
+SELECT msg_id, trip_id, vehicle_id, tstamp, latitude, longitude, speed
+FROM ({ACCEPTED_READINGS_SQL}) ORDER BY speed, msg_id LIMIT 1
+"""
+
+ZERO_FILLED_SPEED_SQL = """
+WITH d AS (SELECT DISTINCT ON (msg_id) msg_id, event_no_trip, meters, act_time FROM breadcrumbs ORDER BY msg_id),
+s AS (
+  SELECT *, row_number() OVER w AS rn,
+         CASE WHEN act_time - lag(act_time) OVER w > 0
+              THEN coalesce((meters - lag(meters) OVER w) / (act_time - lag(act_time) OVER w), 0)
+              ELSE 0 END AS raw
+  FROM d WINDOW w AS (PARTITION BY event_no_trip ORDER BY act_time ASC NULLS LAST, msg_id)
+)
+SELECT msg_id, event_no_trip AS trip_id,
+       CASE WHEN rn = 1 THEN coalesce(max(CASE WHEN rn = 2 THEN raw END) OVER (PARTITION BY event_no_trip), 0)
+            ELSE raw END AS speed
+FROM s
+"""
+
+ROUTE_SPEED_SUMMARY_SQL = f"""
+SELECT t.route_id, count(DISTINCT c.trip_id) AS trips, count(*) AS readings, avg(c.speed) AS avg_speed,
+       max(c.speed) AS max_speed
+FROM ({ACCEPTED_READINGS_SQL}) c JOIN trip_registry t ON c.trip_id = t.trip_id
+WHERE t.route_id IS NOT NULL GROUP BY t.route_id
+"""
+
+ORPHAN_READINGS_SQL = f"""
+SELECT * FROM ({ACCEPTED_READINGS_SQL}) c
+WHERE NOT EXISTS (SELECT 1 FROM trip_registry t WHERE t.trip_id = c.trip_id)
+"""
+
+FACT_ROWS_SQL = f"""
+SELECT msg_id, tstamp, latitude, longitude, speed, trip_id FROM ({ACCEPTED_READINGS_SQL}) c
+WHERE EXISTS (SELECT 1 FROM trip_registry t WHERE t.trip_id = c.trip_id)
+"""

@@ -123,3 +123,21 @@ LEFT JOIN (SELECT * FROM d WHERE county <> '{UNALLOCATED}' AND state IS NOT NULL
 LEFT JOIN county_census k ON c.county = k.county AND c.state = k.state
 WHERE c.county <> '{UNALLOCATED}' AND c.state IS NOT NULL
 """
+
+CLEAN_COUNTS_SQL = f"""
+SELECT 'cases' AS source, count(*) AS rows,
+       count(*) FILTER (WHERE regexp_replace(county_name, '\\s+$', '') <> '{UNALLOCATED}') AS "left",
+       count(*) FILTER (WHERE regexp_replace(county_name, '\\s+$', '') = 'Washington County') AS matches
+FROM county_cases
+UNION ALL
+SELECT 'deaths', count(*),
+       count(*) FILTER (WHERE regexp_replace(county_name, '\\s+$', '') <> '{UNALLOCATED}'),
+       count(*) FILTER (WHERE regexp_replace(county_name, '\\s+$', '') = 'Washington County')
+FROM county_deaths
+"""
+
+CASES_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{w}' AS week, count(*) AS rows, count({w}) AS non_null, min({w}) AS min, max({w}) AS max,
+       avg({w}) AS mean, sum({w})::BIGINT AS total, stddev_samp({w}) AS std
+FROM county_cases WHERE regexp_replace(county_name, '\\s+$', '') <> '{UNALLOCATED}' AND {_state_case_sql()} IS NOT NULL"""
+    for w in WEEKS)

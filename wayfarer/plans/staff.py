@@ -178,3 +178,76 @@ def staff_describe_all(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
                       F.coalesce("distinct", F.lit(0)).cast("bigint").alias("distinct"),
                       "top", "freq", "mean", "std", "min", "q25", "q50", "q75", "max")
+
+
+# Reference SQL (DuckDB dialect) for the staff reports; tests compare the jobs
+# with it over the same tables.
+_BIRTH = "try_strptime(birth_date, '%Y-%m-%d')"
+_HIRE = "try_strptime(hire_date, '%Y-%m-%d')"
+
+MISSING_NAMES_SQL = "SELECT * FROM staff WHERE name IS NULL"
+
+HIRE_YEAR_RANGE_SQL = f"SELECT * FROM staff WHERE year({_HIRE}) BETWEEN 2016 AND 2025"
+
+BIRTH_AFTER_HIRE_SQL = f"SELECT * FROM staff WHERE {_BIRTH} > {_HIRE}"
+
+UNKNOWN_MANAGER_SQL = """
+SELECT * FROM staff s WHERE s.reports_to IS NULL
+   OR NOT EXISTS (SELECT 1 FROM staff m WHERE m.eid = s.reports_to)
+"""
+
+SINGLETON_CITIES_SQL = "SELECT city, min(eid) AS eid FROM staff GROUP BY city HAVING count(*) = 1"
+
+AUDIT_REPORT_SQL = f"""
+SELECT 'null_name' AS rule, count(*) FILTER (WHERE name IS NULL) AS violations FROM staff
+UNION ALL SELECT 'hire_year_2016_2025', count(*) FILTER (WHERE {_BIRTH} IS NULL OR {_HIRE} IS NULL
+                                                     OR year({_HIRE}) BETWEEN 2016 AND 2025) FROM staff
+UNION ALL SELECT 'born_after_hire', count(*) FILTER (WHERE {_BIRTH} IS NULL OR {_HIRE} IS NULL
+                                                 OR {_BIRTH} > {_HIRE}) FROM staff
+UNION ALL SELECT 'unknown_manager', (SELECT count(*) FROM ({UNKNOWN_MANAGER_SQL}))
+UNION ALL SELECT 'singleton_city', (SELECT count(*) FROM ({SINGLETON_CITIES_SQL}))
+"""
+
+SALARY_SUMMARY_SQL = """
+SELECT count(*) AS rows, count(salary) AS salaries, min(salary) AS min_salary, max(salary) AS max_salary,
+       avg(salary) AS mean_salary, sum(salary) AS payroll, stddev_samp(salary) AS sd_salary FROM staff
+"""
+
+BIRTH_YEAR_COUNTS_SQL = f"""
+SELECT year({_BIRTH})::INT AS year, count(*) AS births FROM staff WHERE {_BIRTH} IS NOT NULL GROUP BY 1
+"""
+
+HIRE_YEAR_COUNTS_SQL = f"""
+SELECT year({_HIRE})::INT AS year, count(*) AS hires FROM staff WHERE {_HIRE} IS NOT NULL GROUP BY 1
+"""
+
+HIRE_WEEKDAY_COUNTS_SQL = f"""
+WITH d(weekday_no, weekday) AS (VALUES {", ".join(f"({i + 1}, '{n}')" for i, n in enumerate(WEEKDAYS))})
+SELECT d.weekday_no, d.weekday, count(s.eid) AS hires
+FROM d LEFT JOIN staff s ON isodow({_HIRE}) = d.weekday_no
+GROUP BY d.weekday_no, d.weekday
+"""
+
+CITY_COUNTS_SQL = "SELECT city, count(*) AS count, count(*) / (SELECT count(*) FROM staff) AS share FROM staff GROUP BY city"
+
+AGE_BUCKETS_SQL = f"""
+WITH a AS (
+  SELECT date_diff('year', {_BIRTH}::DATE, DATE '{DEFAULT_AS_OF}')
+         - CASE WHEN strftime({_BIRTH}, '%m%d') > '{DEFAULT_AS_OF:%m%d}' THEN 1 ELSE 0 END AS age
+  FROM staff WHERE {_BIRTH} IS NOT NULL
+), b(lower, upper) AS (VALUES {", ".join(f"({lo}, {hi})" for lo, hi in zip(AGE_EDGES, AGE_EDGES[1:]))})
+SELECT b.lower, b.upper, count(a.age) AS count FROM b LEFT JOIN a ON a.age > b.lower AND a.age <= b.upper
+GROUP BY b.lower, b.upper
+"""
+
+SALARY_HISTOGRAM_SQL = """
+WITH v AS (SELECT salary FROM staff WHERE salary IS NOT NULL),
+s AS (SELECT min(salary) AS lo, max(salary) AS hi, count(*) AS n, (max(salary) - min(salary)) / 20 AS w FROM v),
+c AS (SELECT CASE WHEN s.w > 0 THEN least(floor((v.salary - s.lo) / s.w), 19) ELSE 0 END AS bin, count(*) AS cnt
+      FROM v, s GROUP BY 1)
+SELECT g.bin::INT AS bin, s.lo + g.bin * s.w AS lower,
+       CASE WHEN g.bin = 19 THEN s.hi ELSE s.lo + (g.bin + 1) * s.w END AS upper,
+       coalesce(c.cnt, 0) AS count,
+       CASE WHEN s.w > 0 THEN coalesce(c.cnt, 0) / (s.n * s.w) END AS density
+FROM s, range(20) g(bin) LEFT JOIN c ON c.bin = g.bin
+"""
