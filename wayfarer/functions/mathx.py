@@ -8,15 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _HALF_LOG_2PI = 0.5 * math.log(2 * math.pi)
-_SHIFT = 8
+_SHIFT = 16
 
 
 def log_gamma(x: Column) -> Column:
     """ln Γ(x) for x >= 1.
 
-    The argument is shifted up by 8 with the recurrence
-    Γ(x) = Γ(x + 8) / (x (x + 1) ... (x + 7)), and ln Γ(z) for z >= 9 is taken
-    from Stirling's series to the z^-7 term, accurate to about 1e-15 relative.
+    The argument is shifted up by 16 with the recurrence
+    Γ(x) = Γ(x + 16) / (x (x + 1) ... (x + 15)), and ln Γ(z) for z >= 17 is taken
+    from Stirling's series to the z^-7 term (absolute error below 1e-13).
     """
     z = x + _SHIFT
     prod = x
