@@ -17,9 +17,10 @@ timestamp and speed. Its steps and their order matter:
 
 Every refused message gets exactly one reason, the first that applies.
 
-Plan shape: one map-side-combined aggregation removes copies (hot copy groups
-collapse before the shuffle), then one hash exchange on the trip id feeds a
-chain of windows that all share a single sort.
+Plan shape: one hash exchange on the trip id and one sort feed a chain of
+windows. Redelivered copies share trip, clock and ``msg_id``, so they are
+adjacent in the window order and are dropped there with a ``lag``; no
+separate deduplication shuffle is needed.
 """
 
 from __future__ import annotations
@@ -47,8 +48,17 @@ def read_breadcrumbs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_messages(raw: DataFrame) -> DataFrame:
-    """One row per ``msg_id`` (redelivered copies repeat the whole row)."""
-    return raw.dropDuplicates(["msg_id"])
+    """One row per ``msg_id``. Copies repeat the whole reading (only the
+    publish time may differ), so a ``distinct`` over the reading columns is a
+    hash aggregation that combines copies map-side."""
+    return raw.select("msg_id", *READING_COLUMNS).distinct()
+
+
+def without_copies(df: DataFrame, w) -> DataFrame:
+    """Drop redelivered copies inside a trip window ordered by (..., msg_id):
+    a row whose predecessor has the same ``msg_id`` is a copy."""
+    copy = F.coalesce(F.lag("msg_id").over(w) == F.col("msg_id"), F.lit(False))
+    return df.withColumn("_copy", copy).filter(~F.col("_copy")).drop("_copy")
 
 
 def row_rules(lon_bounds=(-124.0, -121.0), lat_bounds=(44.0, 47.0)) -> list[tuple[str, Column]]:
@@ -65,13 +75,13 @@ def score_readings(raw: DataFrame, max_speed: float = 38.0, max_step: int = 1000
                    lon_bounds=(-124.0, -121.0), lat_bounds=(44.0, 47.0)) -> DataFrame:
     """Every distinct message with its derived values and its ``outcome``:
     ``accepted`` or the first refusal reason (see ``OUTCOMES``)."""
-    readings = distinct_messages(raw.select("msg_id", "event_no_trip", "vehicle_id", "opd_date", "meters",
-                                            "act_time", "gps_longitude", "gps_latitude"))
-    readings = readings.withColumn("tstamp", service_timestamp("opd_date", "act_time"))
+    w = seq.ordered("event_no_trip", ["act_time", "msg_id"])
+    readings = raw.select("msg_id", "event_no_trip", "vehicle_id", "meters", "act_time", "gps_longitude",
+                          "gps_latitude", service_timestamp("opd_date", "act_time").alias("tstamp"))
+    readings = without_copies(readings, w)
     row_reason = first_failure(row_rules(lon_bounds, lat_bounds))
     readings = readings.withColumn("_row_reason", row_reason)
 
-    w = seq.ordered("event_no_trip", ["act_time", "msg_id"])
     survives = F.col("_row_reason").isNull()
     prev = seq.previous_where(w, survives, F.struct("act_time", "meters"))
     step = readings.withColumns({
@@ -174,10 +184,10 @@ def slowest_reading(spark: SparkSession, root: str) -> DataFrame:
 
 def speed_zero_filled_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-reading speed in file order without validation (zero-filled variant)."""
-    readings = distinct_messages(read_breadcrumbs(spark, root).select("msg_id", "event_no_trip", "meters", "act_time"))
-    out = seq.speed_zero_filled(readings, "event_no_trip",
-                                [F.col("act_time").asc_nulls_last(), F.col("msg_id")],
-                                "act_time", "meters")
+    order = [F.col("act_time").asc_nulls_last(), F.col("msg_id")]
+    readings = read_breadcrumbs(spark, root).select("msg_id", "event_no_trip", "meters", "act_time")
+    readings = without_copies(readings, seq.ordered("event_no_trip", order))
+    out = seq.speed_zero_filled(readings, "event_no_trip", order, "act_time", "meters")
     return out.select("msg_id", F.col("event_no_trip").alias("trip_id"), "speed")
 
 
