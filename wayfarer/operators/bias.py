@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.mathx import log_choose
+from wayfarer.session import materialize
 
 CHUNK = 50_000
 SPREAD_SIGMAS = 40.0
@@ -32,32 +33,35 @@ def binomial_bias(df: DataFrame, by: str, success: Column, alpha: float = 0.05,
                   chunk: int = CHUNK) -> DataFrame:
     """(by, n, k, p_value) for entities with p_value < alpha."""
     flagged = df.select(by, F.when(success, 1).otherwise(0).alias("_s"))
-    totals = flagged.agg(F.try_divide(F.sum("_s"), F.count("*")).cast("double").alias("p0"))
-    groups = flagged.groupBy(by).agg(F.count("*").alias("n"), F.sum("_s").alias("k"))
-    groups = groups.withColumn("_p0", totals.scalar())
+    # Per-entity totals: one row per entity, written once to the checkpoint
+    # folder because both the overall share and the test read them.
+    groups = materialize(flagged.groupBy(by).agg(F.count("*").alias("n"), F.sum("_s").alias("k")))
+    share = groups.agg(F.try_divide(F.sum("k"), F.sum("n")).cast("double").alias("p0"))
+    groups = groups.withColumn("_p0", share.scalar())
     p0, n = F.col("_p0"), F.col("n")
+    trivial = (p0 <= 0) | (p0 >= 1)
     sigma = F.sqrt(n * p0 * (1 - p0))
     lo = F.greatest(F.lit(0), F.floor(n * p0 - SPREAD_SIGMAS * sigma - 1).cast("bigint"))
     hi = F.least(n, F.ceil(n * p0 + SPREAD_SIGMAS * sigma + 1).cast("bigint"))
-    trivial = (p0 <= 0) | (p0 >= 1)
 
     def log_pmf(i: Column) -> Column:
         return log_choose(n, i) + i * F.ln(p0) + (n - i) * F.ln(1 - p0)
 
-    testable = groups.filter(~trivial).withColumns({"_lo": lo, "_hi": hi, "_lk": log_pmf(F.col("k"))})
-    starts = testable.select(by, "n", "k", "_p0", "_lk", "_hi",
-                             F.explode(F.sequence(F.col("_lo"), F.col("_hi"), F.lit(chunk).cast("bigint")))
-                             .alias("_start"))
+    ranged = groups.withColumns({"_lo": F.when(trivial, F.lit(0).cast("bigint")).otherwise(lo),
+                                 "_hi": F.when(trivial, F.lit(0).cast("bigint")).otherwise(hi),
+                                 "_lk": F.when(~trivial, log_pmf(F.col("k")))})
+    starts = ranged.select(by, "n", "k", "_p0", "_lk", "_hi",
+                           F.explode(F.sequence(F.col("_lo"), F.col("_hi"), F.lit(chunk).cast("bigint")))
+                           .alias("_start"))
     spread = starts.repartition(by, "_start")
     terms = spread.select(by, "n", "k", "_p0", "_lk", F.explode(F.sequence(
         F.col("_start"), F.least(F.col("_start") + chunk - 1, F.col("_hi")))).alias("_i"))
-    lp = log_pmf(F.col("_i"))
+    lp = F.when(~trivial, log_pmf(F.col("_i")))
     tol = math.log1p(1e-7)
-    mass = terms.groupBy(by, "n", "k").agg(F.sum(F.when(lp <= F.col("_lk") + tol, F.exp(lp)).otherwise(0.0))
-                                           .alias("_p"))
-    tested = mass.select(by, "n", "k", F.least(F.col("_p"), F.lit(1.0)).alias("p_value"))
-    certain = groups.filter(trivial).select(by, "n", "k", F.lit(1.0).alias("p_value"))
-    return tested.unionByName(certain).filter(F.col("p_value") < alpha)
+    mass = terms.groupBy(by, "n", "k", "_p0").agg(
+        F.sum(F.when(lp <= F.col("_lk") + tol, F.exp(lp)).otherwise(0.0)).alias("_p"))
+    p_value = F.when(trivial, F.lit(1.0)).otherwise(F.least(F.col("_p"), F.lit(1.0)))
+    return mass.select(by, "n", "k", p_value.alias("p_value")).filter(F.col("p_value") < alpha)
 
 
 def regularized_beta(x: Column, a: Column, b: Column) -> Column:

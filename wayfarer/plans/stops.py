@@ -48,50 +48,72 @@ TRIP_COLUMNS = ["trip_id", "route_id", "vehicle_id", "service_key", "direction"]
 
 
 def read_pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "stop_pages")
+    return spread(read_table(spark, root, "stop_pages"))
 
 
-def with_banner(pages: DataFrame) -> DataFrame:
-    """Pages with their service date; pages without a banner are dropped."""
-    page = html.visible("html")
-    return (pages.withColumn("_page", page)
-            .withColumn("service_date", F.try_to_date(F.regexp_extract(page, BANNER, 1), "yyyy-MM-dd"))
-            .filter(F.col("service_date").isNotNull()))
+def spread(pages: DataFrame) -> DataFrame:
+    """Pages are few, large rows whose parsing is CPU-bound. When the scan
+    yields fewer partitions than the cluster can run at once (a file with a
+    single row group is one task), spread the pages round-robin first."""
+    parallelism = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < parallelism:
+        return pages.repartition(parallelism)
+    return pages
+
+
+def with_banner(pages: DataFrame, *keep: str) -> DataFrame:
+    """Pages as visible text with their banner service date (NULL when the
+    banner is missing). Pages are not filtered here: a filter on a computed
+    column is pushed below its projection and would clean each page twice, so
+    callers drop banner-less pages inside the arrays they explode."""
+    cleaned = pages.select("page_id", *keep, html.visible("html").alias("_page"))
+    date = F.try_to_date(F.regexp_extract(F.col("_page"), BANNER, 1), "yyyy-MM-dd")
+    return cleaned.withColumn("service_date", date)
 
 
 def _is_table(token: Column) -> Column:
     return F.lower(F.substring(token, 1, 6)) == "<table"
 
 
+def kept_rows(table: Column, names: Column, keep) -> Column:
+    """``ARRAY<STRUCT<row_no, cells>>`` of the table's rows after the first,
+    1-based ``row_no`` over all rows, filtered by ``keep(cells, names)``
+    inside the array so no row is exploded only to be dropped."""
+    rows = F.transform(html.table_rows(table), lambda r, i: F.struct(
+        (i + 1).cast("int").alias("row_no"), html.row_cells(r).alias("cells")))
+    return F.filter(rows, lambda x: (x["row_no"] > 1) & keep(x["cells"], names))
+
+
 def section_rows(pages: DataFrame) -> DataFrame:
     """One row per kept table row of each matching section, with the table's
     header names and the row's cells (all of them)."""
-    dated = with_banner(pages)
+    dated = with_banner(pages, "fetched_at")
     tokens = F.regexp_extract_all(F.col("_page"), F.lit(r"(?is)(<h2\b[^>]*>.*?</h2\s*>|<table\b.*?</table\s*>)"), 1)
-    dated = dated.withColumn("_tok", tokens)
+    dated = dated.select("page_id", "fetched_at", "service_date", tokens.alias("_tok"))
+    dated = dated.withColumn("_kind", F.transform("_tok", _is_table))
 
+    # Pair each heading with the first table after it. Only the small array of
+    # token kinds is sliced, never the (large) table texts themselves.
     def pair(tok: Column, i: Column) -> Column:
-        later = F.slice(F.col("_tok"), i + 2, F.greatest(F.size(F.col("_tok")), F.lit(1)))
-        return F.struct(
-            F.regexp_extract(html.cell_text(tok), SECTION_HEADING, 1).alias("trip"),
-            (~_is_table(tok)).alias("is_heading"),
-            F.get(F.filter(later, _is_table), 0).alias("table"))
+        kinds = F.col("_kind")
+        later = F.array_position(F.slice(kinds, i + 2, F.greatest(F.size(kinds), F.lit(1))), True)
+        heading = F.when(~_is_table(tok), F.regexp_extract(html.cell_text(tok), SECTION_HEADING, 1))
+        return F.struct(heading.alias("trip"),
+                        F.when(later > 0, F.get(F.col("_tok"), (i + later).cast("int"))).alias("table"))
 
     sections = F.filter(F.transform(F.col("_tok"), pair),
-                        lambda s: s["is_heading"] & (s["trip"] != "") & s["table"].isNotNull())
+                        lambda s: s["trip"].isNotNull() & (s["trip"] != "") & s["table"].isNotNull())
     per_section = dated.select("page_id", "fetched_at", "service_date",
-                               F.posexplode(sections).alias("_s", "_sec"))
+                               F.posexplode(F.when(F.col("service_date").isNotNull(), sections)).alias("_s", "_sec"))
+    per_section = per_section.select(
+        "page_id", "fetched_at", "service_date", (F.col("_s") + 1).cast("int").alias("section"),
+        F.col("_sec.trip").cast("bigint").alias("trip_number"), F.col("_sec.table").alias("_table"),
+        html.header_names(F.col("_sec.table")).alias("names"))
     rows = per_section.select(
-        "page_id", "fetched_at", "service_date",
-        (F.col("_s") + 1).cast("int").alias("section"),
-        F.col("_sec.trip").cast("bigint").alias("trip_number"),
-        html.header_names(F.col("_sec.table")).alias("names"),
-        F.posexplode(html.table_rows(F.col("_sec.table"))).alias("_r", "_row"))
-    rows = rows.filter(F.col("_r") > 0).withColumns({
-        "row_no": (F.col("_r") + 1).cast("int"),
-        "cells": html.row_cells("_row"),
-    })
-    return rows.filter(F.size("cells") == F.size("names")).drop("_r", "_row")
+        "page_id", "fetched_at", "service_date", "section", "trip_number", "names",
+        F.explode(kept_rows(F.col("_table"), F.col("names"), lambda c, n: F.size(c) == F.size(n))).alias("_row"))
+    return rows.select("page_id", "fetched_at", "service_date", "section", "trip_number", "names",
+                       "_row.row_no", "_row.cells")
 
 
 def section_table(rows: DataFrame) -> DataFrame:
@@ -106,20 +128,21 @@ def positional_rows(pages: DataFrame) -> DataFrame:
     tables = F.regexp_extract_all(F.col("_page"), F.lit(r"(?is)<table\b.*?</table\s*>"), 0)
     n = F.least(F.size(heads), F.size(tables))
     pairs = F.arrays_zip(F.slice(heads, 1, F.greatest(n, F.lit(1))), F.slice(tables, 1, F.greatest(n, F.lit(1))))
-    per_pair = dated.select("page_id", "service_date",
-                            F.posexplode(F.when(n > 0, pairs)).alias("_s", "_pair"))
-    per_pair = per_pair.select(
-        "page_id", "service_date", (F.col("_s") + 1).cast("int").alias("section"),
-        F.regexp_extract(html.cell_text(F.col("_pair").getField("0")), POSITIONAL_HEADING, 1).alias("_trip"),
-        F.col("_pair").getField("1").alias("_table"))
-    per_pair = per_pair.filter(F.col("_trip") != "")
-    rows = per_pair.select("page_id", "service_date", "section", F.col("_trip").cast("bigint").alias("trip_id"),
-                           F.posexplode(html.table_rows("_table")).alias("_r", "_row"))
-    rows = rows.filter(F.col("_r") > 0).withColumn("_c", html.row_cells("_row")).filter(
-        F.size("_c") >= MIN_POSITIONAL_CELLS)
-    cell = {k: F.get(F.col("_c"), i) for k, i in POSITIONS.items()}
+    numbered = F.transform(pairs, lambda p, i: F.struct(
+        (i + 1).cast("int").alias("section"),
+        F.regexp_extract(html.cell_text(p.getField("0")), POSITIONAL_HEADING, 1).alias("trip"),
+        p.getField("1").alias("table")))
+    matching = F.filter(numbered, lambda p: p["trip"] != "")
+    per_pair = dated.select("page_id", "service_date", F.explode(
+        F.when(F.col("service_date").isNotNull() & (n > 0), matching)).alias("_p"))
+    rows = per_pair.select(
+        "page_id", "service_date", F.col("_p.section").alias("section"),
+        F.col("_p.trip").cast("bigint").alias("trip_id"),
+        F.explode(kept_rows(F.col("_p.table"), F.lit(None),
+                            lambda c, _: F.size(c) >= MIN_POSITIONAL_CELLS)).alias("_row"))
+    cell = {k: F.get(F.col("_row.cells"), i) for k, i in POSITIONS.items()}
     typed = rows.select(
-        "page_id", "section", (F.col("_r") + 1).cast("int").alias("row_no"), "trip_id", "service_date",
+        "page_id", "section", F.col("_row.row_no").alias("row_no"), "trip_id", "service_date",
         strict_int(cell["vehicle_number"]).alias("vehicle_number"),
         strict_int(cell["arrive"]).alias("_arrive"),
         cell["location_id"].alias("location_id"),

@@ -83,3 +83,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, parent))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set("spark.wayfarer.shipped", "true")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used where an expensive result (such as rows extracted from HTML pages)
+    feeds several aggregations: they then read the checkpoint instead of
+    recomputing it, and a lost executor does not force a recomputation.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
