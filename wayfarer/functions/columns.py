@@ -114,3 +114,26 @@ def strict_int(text: str | Column) -> Column:
     as BIGINT; NULL otherwise."""
     t = F.trim(col_(text))
     return F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("bigint"))
+
+
+def clean_text(text: str | Column, drop_last: bool = False, strip: str | None = None,
+               remove: str | None = None, tags: bool = False) -> Column:
+    """Text cleanup steps in a fixed order: drop the last character, remove
+    tags, remove the characters in ``remove``, then trim the characters in
+    ``strip`` (white space when ``strip`` is an empty string)."""
+    out = col_(text)
+    if drop_last:
+        out = F.substring(out, F.lit(1), F.length(out) - 1)
+    if tags:
+        out = F.regexp_replace(out, r"(?s)<[^>]*>", "")
+    if remove:
+        out = F.translate(out, remove, "")
+    if strip is not None:
+        out = F.trim(out) if strip == "" else F.btrim(out, F.lit(strip))
+    return out
+
+
+def split_to_columns(text: str | Column, sep: str, names: Sequence[str]) -> list[Column]:
+    """Split delimited text into named columns; short rows give NULLs."""
+    parts = F.split(col_(text), sep)
+    return [F.get(parts, i).alias(n) for i, n in enumerate(names)]
