@@ -98,3 +98,23 @@ def test_accepted_and_refused_partition_the_messages(spark, odd):
     scored = bc.score_readings(bc.read_breadcrumbs(spark, odd))
     distinct = bc.read_breadcrumbs(spark, odd).select("msg_id").distinct().count()
     assert bc.accepted(scored).count() + bc.refused(scored).count() == distinct
+
+
+def test_hot_trip_segments_give_the_same_hand_results(spark):
+    rows = []
+    for t, (readings, _, _) in enumerate(CASES.values()):
+        for i, (act, met) in enumerate(readings):
+            rows.append(reading(t * 100 + i + 1, t, act, met))
+    rows.append(reading(1, 0, 10, 100))  # a redelivered copy inside a hot trip
+    df = spark.createDataFrame(rows, BREADCRUMB_SCHEMA)
+    plain = {r.msg_id: (r.speed, r.outcome) for r in bc.score_readings(df).collect()}
+    split = {r.msg_id: (r.speed, r.outcome) for r in bc.score_readings(df, hot_trip_rows=1, segments=3).collect()}
+    assert split == plain
+
+
+@pytest.mark.parametrize("hot_rows,segments", [(20, 5), (200, 64)])
+def test_hot_trip_segments_match_plain_cleaning(spark, odd, hot_rows, segments):
+    raw = bc.read_breadcrumbs(spark, odd)
+    plain = sorted(tuple(r) for r in bc.score_readings(raw).collect())
+    split = sorted(tuple(r) for r in bc.score_readings(raw, hot_trip_rows=hot_rows, segments=segments).collect())
+    assert split == plain

@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from wayfarer.functions.columns import service_timestamp
 from wayfarer.operators import sequence as seq
 from wayfarer.operators.rules import all_present, first_failure, holds, strictly_between
+from wayfarer.operators.relational import BROADCAST_ROWS
+from wayfarer.session import materialize
 from wayfarer.sources.tables import read_table
 
 READING_COLUMNS = ["event_no_trip", "event_no_stop", "opd_date", "vehicle_id", "meters", "act_time",
@@ -71,17 +73,65 @@ def row_rules(lon_bounds=(-124.0, -121.0), lat_bounds=(44.0, 47.0)) -> list[tupl
     ]
 
 
+TRIP = "event_no_trip"
+ORDER = ["act_time", "msg_id"]
+# A trip with more readings than this is processed in segments. Real trips
+# hold at most a few thousand readings; the split exists so that a single
+# pathological key can never pin one task.
+HOT_TRIP_ROWS = 2_000_000
+SEGMENTS = 256
+
+
+def prepared(raw: DataFrame) -> DataFrame:
+    """The columns the cleaning needs, with the service timestamp parsed
+    before any shuffle (a fixed-width value instead of the date text)."""
+    return raw.select("msg_id", TRIP, "vehicle_id", "meters", "act_time", "gps_longitude", "gps_latitude",
+                      service_timestamp("opd_date", "act_time").alias("tstamp"))
+
+
 def score_readings(raw: DataFrame, max_speed: float = 38.0, max_step: int = 1000,
-                   lon_bounds=(-124.0, -121.0), lat_bounds=(44.0, 47.0)) -> DataFrame:
+                   lon_bounds=(-124.0, -121.0), lat_bounds=(44.0, 47.0),
+                   hot_trip_rows: int = HOT_TRIP_ROWS, segments: int = SEGMENTS) -> DataFrame:
     """Every distinct message with its derived values and its ``outcome``:
-    ``accepted`` or the first refusal reason (see ``OUTCOMES``)."""
-    w = seq.ordered("event_no_trip", ["act_time", "msg_id"])
-    readings = raw.select("msg_id", "event_no_trip", "vehicle_id", "meters", "act_time", "gps_longitude",
-                          "gps_latitude", service_timestamp("opd_date", "act_time").alias("tstamp"))
-    readings = without_copies(readings, w)
-    row_reason = first_failure(row_rules(lon_bounds, lat_bounds))
-    readings = readings.withColumn("_row_reason", row_reason)
+    ``accepted`` or the first refusal reason (see ``OUTCOMES``).
 
+    A first pass counts readings per trip (one column, combined map-side).
+    Without hot trips the whole job is one exchange on the trip id and one
+    sort. Hot trips are split into segments and cleaned by
+    ``score_segmented``; the two parts are stacked.
+    """
+    readings = prepared(raw)
+    rules = row_rules(lon_bounds, lat_bounds)
+    hot, small = hot_trips(readings, hot_trip_rows)
+    if hot is None:
+        return finish(score_trips(readings, rules, max_speed, max_step))
+    lookup = F.broadcast(hot) if small else hot
+    normal = readings.join(lookup, TRIP, "left_anti")
+    heavy = readings.join(lookup, TRIP, "left_semi")
+    return finish(score_trips(normal, rules, max_speed, max_step)).unionByName(
+        finish(score_segmented(heavy, rules, max_speed, max_step, segments, small)))
+
+
+def hot_trips(readings: DataFrame, max_rows: int):
+    """(trip ids with more than ``max_rows`` readings, whether that set is
+    small enough to broadcast), or (None, True) when there is none. The set
+    is checkpointed, so the count runs once."""
+    counts = readings.filter(F.col(TRIP).isNotNull()).groupBy(TRIP).agg(F.count("*").alias("_n"))
+    hot = materialize(counts.filter(F.col("_n") > max_rows).select(TRIP))
+    n = hot.count()
+    if n == 0:
+        return None, True
+    return hot, n <= BROADCAST_ROWS
+
+
+def with_row_reason(readings: DataFrame, rules) -> DataFrame:
+    return readings.withColumn("_row_reason", first_failure(rules))
+
+
+def score_trips(readings: DataFrame, rules, max_speed: float, max_step: int) -> DataFrame:
+    """Cleaning with one window partition per trip."""
+    w = seq.ordered(TRIP, ORDER)
+    readings = with_row_reason(without_copies(readings, w), rules)
     survives = F.col("_row_reason").isNull()
     prev = seq.previous_where(w, survives, F.struct("act_time", "meters"))
     step = readings.withColumns({
@@ -89,28 +139,94 @@ def score_readings(raw: DataFrame, max_speed: float = 38.0, max_step: int = 1000
         "_dx": F.when(survives, F.col("meters") - prev["meters"]),
         "_rank": F.when(survives, seq.count_through(w, survives)),
     })
-    own_speed = F.when(F.col("_dt") > 0, F.bround(F.try_divide(F.col("_dx"), F.col("_dt")), 2))
-    step = step.withColumn("_own_speed", own_speed)
-    second = seq.value_at_rank(Window.partitionBy("event_no_trip"), F.col("_rank"), 2, F.col("_own_speed"))
+    step = step.withColumn("_own_speed", own_speed())
+    second = seq.value_at_rank(Window.partitionBy(TRIP), F.col("_rank"), 2, F.col("_own_speed"))
     step = step.withColumn("speed", F.when(F.col("_rank") == 1, second).otherwise(F.col("_own_speed")))
-
-    ok = holds((F.col("speed") > 0) & (F.col("speed") < max_speed))
-    step = step.withColumn("_ok", survives & ok)
+    step = step.withColumn("_ok", survives & speed_ok(max_speed))
     first_ok = F.col("_ok") & (seq.count_before(w, F.col("_ok")) == 0)
+    return step.withColumn("outcome", outcome(first_ok, max_speed, max_step))
+
+
+def score_segmented(heavy: DataFrame, rules, max_speed: float, max_step: int, segments: int,
+                    small: bool) -> DataFrame:
+    """Cleaning of hot trips, each cut into up to ``segments`` pieces at
+    approximate quantiles of ``act_time`` (equal clock values stay together,
+    so the order inside a segment is the trip order).
+
+    Windows run per (trip, segment). What crosses a segment boundary comes
+    from small summaries joined back: the last survivor and survivor count of
+    earlier segments (an aggregation over the rows), the speed of the trip's
+    second survivor and the position of its first acceptable reading (one row
+    per trip each).
+    """
+    cuts = [i / segments for i in range(1, segments)]
+    bounds = heavy.groupBy(TRIP).agg(F.percentile_approx("act_time", cuts, 10_000).alias("_b"))
+    rows = heavy.join(F.broadcast(bounds) if small else bounds, TRIP)
+    rows = rows.withColumn("_seg", F.size(F.filter("_b", lambda x: x < F.col("act_time")))).drop("_b")
+    rows = with_row_reason(rows, rules)
+    survives = F.col("_row_reason").isNull()
+
+    summary = rows.filter(survives).groupBy(TRIP, "_seg").agg(
+        F.max_by(F.struct("act_time", "meters"), F.struct("act_time", "msg_id")).alias("_last"),
+        F.count_distinct("msg_id").alias("_n"))
+    earlier = seq.before(Window.partitionBy(TRIP).orderBy("_seg"))
+    summary = summary.select(TRIP, "_seg", F.last("_last", ignorenulls=True).over(earlier).alias("_prev_seg"),
+                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_surv_before"))
+
+    w = seq.ordered([TRIP, "_seg"], ORDER)
+    rows = without_copies(rows, w)
+    rows = rows.withColumns({
+        "_prev_in": seq.previous_where(w, survives, F.struct("act_time", "meters")),
+        "_rank_in": F.when(survives, seq.count_through(w, survives)),
+    }).join(summary, [TRIP, "_seg"], "left")
+    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_seg"))
+    step = rows.withColumns({
+        "_dt": F.when(survives, F.col("act_time") - prev["act_time"]),
+        "_dx": F.when(survives, F.col("meters") - prev["meters"]),
+        "_rank": F.coalesce(F.col("_surv_before"), F.lit(0)) + F.col("_rank_in"),
+    }).withColumn("_own_speed", own_speed())
+
+    def per_trip(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    second = step.filter(F.col("_rank") == 2).select(TRIP, F.col("_own_speed").alias("_second"))
+    step = step.join(per_trip(second), TRIP, "left").withColumn(
+        "speed", F.when(F.col("_rank") == 1, F.col("_second")).otherwise(F.col("_own_speed")))
+    step = step.withColumn("_ok", survives & speed_ok(max_speed))
+    first = step.filter(F.col("_ok")).groupBy(TRIP).agg(F.min(F.struct(*ORDER)).alias("_first_ok"))
+    step = step.join(per_trip(first), TRIP, "left")
+    first_ok = F.col("_ok") & (F.struct(*ORDER) == F.col("_first_ok"))
+    return step.withColumn("outcome", outcome(first_ok, max_speed, max_step))
+
+
+def own_speed() -> Column:
+    """dx / dt rounded half-even to 2 places when dt > 0."""
+    return F.when(F.col("_dt") > 0, F.bround(F.try_divide(F.col("_dx"), F.col("_dt")), 2))
+
+
+def speed_ok(max_speed: float) -> Column:
+    return holds((F.col("speed") > 0) & (F.col("speed") < max_speed))
+
+
+def outcome(first_ok: Column, max_speed: float, max_step: int) -> Column:
+    survives = F.col("_row_reason").isNull()
     in_step = holds((F.col("_dx") > 0) & (F.col("_dx") < max_step))
-    outcome = (F.when(~survives, F.col("_row_reason"))
-                .when(F.col("speed").isNull(), F.lit("no_speed"))
-                .when(~ok, F.lit("speed"))
-                .when(first_ok | in_step, F.lit("accepted"))
-                .otherwise(F.lit("step")))
+    return (F.when(~survives, F.col("_row_reason"))
+             .when(F.col("speed").isNull(), F.lit("no_speed"))
+             .when(~speed_ok(max_speed), F.lit("speed"))
+             .when(first_ok | in_step, F.lit("accepted"))
+             .otherwise(F.lit("step")))
+
+
+def finish(step: DataFrame) -> DataFrame:
     return step.select(
         "msg_id",
-        F.col("event_no_trip").alias("trip_id"),
+        F.col(TRIP).alias("trip_id"),
         "vehicle_id", "tstamp",
         F.col("gps_latitude").alias("latitude"),
         F.col("gps_longitude").alias("longitude"),
         "speed",
-        outcome.alias("outcome"),
+        "outcome",
     )
 
 
