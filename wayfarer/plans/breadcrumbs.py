@@ -91,18 +91,19 @@ def prepared(raw: DataFrame) -> DataFrame:
 
 def score_readings(raw: DataFrame, max_speed: float = 38.0, max_step: int = 1000,
                    lon_bounds=(-124.0, -121.0), lat_bounds=(44.0, 47.0),
-                   hot_trip_rows: int = HOT_TRIP_ROWS, segments: int = SEGMENTS) -> DataFrame:
+                   hot_trip_rows: int | None = HOT_TRIP_ROWS, segments: int = SEGMENTS) -> DataFrame:
     """Every distinct message with its derived values and its ``outcome``:
     ``accepted`` or the first refusal reason (see ``OUTCOMES``).
 
     A first pass counts readings per trip (one column, combined map-side).
     Without hot trips the whole job is one exchange on the trip id and one
     sort. Hot trips are split into segments and cleaned by
-    ``score_segmented``; the two parts are stacked.
+    ``score_segmented``; the two parts are stacked. ``hot_trip_rows=None``
+    skips the first pass (for inputs already bounded per trip).
     """
     readings = prepared(raw)
     rules = row_rules(lon_bounds, lat_bounds)
-    hot, small = hot_trips(readings, hot_trip_rows)
+    hot, small = hot_trips(readings, hot_trip_rows) if hot_trip_rows is not None else (None, True)
     if hot is None:
         return finish(score_trips(readings, rules, max_speed, max_step))
     lookup = F.broadcast(hot) if small else hot
@@ -114,14 +115,20 @@ def score_readings(raw: DataFrame, max_speed: float = 38.0, max_step: int = 1000
 
 def hot_trips(readings: DataFrame, max_rows: int):
     """(trip ids with more than ``max_rows`` readings, whether that set is
-    small enough to broadcast), or (None, True) when there is none. The set
-    is checkpointed, so the count runs once."""
+    small enough to broadcast), or (None, True) when there is none.
+
+    The per-trip counts are one column combined map-side. At most
+    ``BROADCAST_ROWS + 1`` ids come back to the driver; a larger set (only
+    possible with a tiny ``max_rows``) is checkpointed and joined normally.
+    """
     counts = readings.filter(F.col(TRIP).isNotNull()).groupBy(TRIP).agg(F.count("*").alias("_n"))
-    hot = materialize(counts.filter(F.col("_n") > max_rows).select(TRIP))
-    n = hot.count()
-    if n == 0:
+    hot = counts.filter(F.col("_n") > max_rows).select(TRIP)
+    ids = [r[0] for r in hot.limit(BROADCAST_ROWS + 1).collect()]
+    if not ids:
         return None, True
-    return hot, n <= BROADCAST_ROWS
+    if len(ids) <= BROADCAST_ROWS:
+        return readings.sparkSession.createDataFrame([(i,) for i in ids], f"{TRIP} BIGINT"), True
+    return materialize(hot), False
 
 
 def with_row_reason(readings: DataFrame, rules) -> DataFrame:
