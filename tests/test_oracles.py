@@ -1,4 +1,4 @@
-"""Jobs compared with reference SQL run by DuckDB over the same tables."""
+"""Jobs compared with checking SQL run by DuckDB over the same tables."""
 
 import pytest
 
@@ -39,7 +39,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, name, job, sql):
+def test_matches_checking_sql(spark, data_root, folder, name, job, sql):
     root = f"{data_root}/{folder}"
     actual = [tuple(r) for r in job(spark, root).collect()]
     expected = duck(root, TABLES).execute(sql).fetchall()

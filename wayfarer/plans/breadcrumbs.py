@@ -352,7 +352,7 @@ def orphan_readings(spark: SparkSession, root: str) -> DataFrame:
     return clean.join(trips, "trip_id", "left_anti").select(*CLEAN_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) stating what the cleaning run computes: every
+# Checking SQL (DuckDB dialect) stating what the cleaning run computes: every
 # distinct message with its derived values and outcome. Tests compare the jobs
 # with it over the same tables.
 SCORED_READINGS_SQL = """

@@ -105,7 +105,7 @@ def _state_case_sql() -> str:
     return f"CASE state {whens} END"
 
 
-# Reference SQL (DuckDB dialect) for the integrated county table.
+# Checking SQL (DuckDB dialect) for the integrated county table.
 COUNTY_INTEGRATION_SQL = f"""
 WITH c AS (
   SELECT regexp_replace(county_name, '\\s+$', '') AS county, {_state_case_sql()} AS state, {LATEST_WEEK} AS cases

@@ -180,7 +180,7 @@ def staff_describe_all(spark: SparkSession, root: str) -> DataFrame:
                       "top", "freq", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
-# Reference SQL (DuckDB dialect) for the staff reports; tests compare the jobs
+# Checking SQL (DuckDB dialect) for the staff reports; tests compare the jobs
 # with it over the same tables.
 _BIRTH = "try_strptime(birth_date, '%Y-%m-%d')"
 _HIRE = "try_strptime(hire_date, '%Y-%m-%d')"
