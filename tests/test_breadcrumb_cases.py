@@ -118,3 +118,10 @@ def test_hot_trip_segments_match_plain_cleaning(spark, odd, hot_rows, segments):
     plain = sorted(tuple(r) for r in bc.score_readings(raw).collect())
     split = sorted(tuple(r) for r in bc.score_readings(raw, hot_trip_rows=hot_rows, segments=segments).collect())
     assert split == plain
+
+
+def test_hot_trip_segments_match_plain_zero_filled_speeds(spark, odd):
+    raw = bc.read_breadcrumbs(spark, odd)
+    plain = sorted(tuple(r) for r in bc.zero_filled_speeds(raw).collect())
+    split = sorted(tuple(r) for r in bc.zero_filled_speeds(raw, hot_trip_rows=25, segments=6).collect())
+    assert split == plain

@@ -305,13 +305,71 @@ def slowest_reading(spark: SparkSession, root: str) -> DataFrame:
     return best.filter(F.col("r").isNotNull()).select("r.*")
 
 
+def zero_filled_order() -> list[Column]:
+    """File order of the zero-filled variant: clock with NULLs last, then msg_id."""
+    return [F.col("act_time").asc_nulls_last(), F.col("msg_id")]
+
+
+def zero_filled_speeds(readings: DataFrame, hot_trip_rows: int | None = HOT_TRIP_ROWS,
+                       segments: int = SEGMENTS) -> DataFrame:
+    """Per-reading speed in file order without validation (see
+    ``operators.sequence.speed_zero_filled``), with hot trips split into
+    segments as in the cleaning job."""
+    readings = readings.select("msg_id", TRIP, "meters", "act_time")
+    hot, small = hot_trips(readings, hot_trip_rows) if hot_trip_rows is not None else (None, True)
+    if hot is None:
+        return zero_filled_trips(readings)
+    lookup = F.broadcast(hot) if small else hot
+    return zero_filled_trips(readings.join(lookup, TRIP, "left_anti")).unionByName(
+        zero_filled_segmented(readings.join(lookup, TRIP, "left_semi"), segments, small))
+
+
+def zero_filled_trips(readings: DataFrame) -> DataFrame:
+    readings = without_copies(readings, seq.ordered(TRIP, zero_filled_order()))
+    out = seq.speed_zero_filled(readings, TRIP, zero_filled_order(), "act_time", "meters")
+    return out.select("msg_id", F.col(TRIP).alias("trip_id"), "speed")
+
+
+def zero_filled_segmented(heavy: DataFrame, segments: int, small: bool) -> DataFrame:
+    """Zero-filled speeds of hot trips cut into act_time segments (readings
+    without a clock sort last, so they form the final segment). The previous
+    row across a boundary and the trip's second row come from summaries."""
+    cuts = [i / segments for i in range(1, segments)]
+    bounds = heavy.groupBy(TRIP).agg(F.percentile_approx("act_time", cuts, 10_000).alias("_b"))
+    rows = heavy.join(F.broadcast(bounds) if small else bounds, TRIP)
+    seg = F.when(F.col("act_time").isNull(), F.lit(segments)).otherwise(
+        F.size(F.filter("_b", lambda x: x < F.col("act_time"))))
+    rows = rows.withColumn("_seg", seg).drop("_b")
+
+    summary = rows.groupBy(TRIP, "_seg").agg(
+        F.max_by(F.struct("act_time", "meters"),
+                 F.struct(F.col("act_time").isNull(), "act_time", "msg_id")).alias("_last"),
+        F.count_distinct("msg_id").alias("_n"))
+    earlier = seq.before(Window.partitionBy(TRIP).orderBy("_seg"))
+    summary = summary.select(TRIP, "_seg", F.last("_last", ignorenulls=True).over(earlier).alias("_prev_seg"),
+                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+
+    w = seq.ordered([TRIP, "_seg"], zero_filled_order())
+    rows = without_copies(rows, w).withColumns({
+        "_prev_in": F.lag(F.struct("act_time", "meters")).over(w),
+        "_rank_in": F.row_number().over(w),
+    }).join(summary, [TRIP, "_seg"], "left")
+    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_seg"))
+    dt = F.col("act_time") - prev["act_time"]
+    dx = F.col("meters") - prev["meters"]
+    step = rows.withColumns({
+        "_raw": F.coalesce(F.when(dt > 0, F.try_divide(dx, dt)).otherwise(F.lit(0.0)), F.lit(0.0)),
+        "_rank": F.coalesce(F.col("_before"), F.lit(0)) + F.col("_rank_in"),
+    })
+    second = step.filter(F.col("_rank") == 2).select(TRIP, F.col("_raw").alias("_second"))
+    step = step.join(F.broadcast(second) if small else second, TRIP, "left")
+    speed = F.when(F.col("_rank") == 1, F.coalesce(F.col("_second"), F.lit(0.0))).otherwise(F.col("_raw"))
+    return step.select("msg_id", F.col(TRIP).alias("trip_id"), speed.alias("speed"))
+
+
 def speed_zero_filled_job(spark: SparkSession, root: str) -> DataFrame:
     """Per-reading speed in file order without validation (zero-filled variant)."""
-    order = [F.col("act_time").asc_nulls_last(), F.col("msg_id")]
-    readings = read_breadcrumbs(spark, root).select("msg_id", "event_no_trip", "meters", "act_time")
-    readings = without_copies(readings, seq.ordered("event_no_trip", order))
-    out = seq.speed_zero_filled(readings, "event_no_trip", order, "act_time", "meters")
-    return out.select("msg_id", F.col("event_no_trip").alias("trip_id"), "speed")
+    return zero_filled_speeds(read_breadcrumbs(spark, root))
 
 
 def route_speed_summary(spark: SparkSession, root: str) -> DataFrame:
