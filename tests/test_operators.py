@@ -82,7 +82,8 @@ def test_histogram_closes_last_bin(spark):
 def test_histogram_constant_column(spark):
     df = spark.createDataFrame([(3.0,), (3.0,)], "v DOUBLE")
     rows = stats.histogram(df, "v", 4).orderBy("bin").collect()
-    assert [r["count"] for r in rows] == [2, 0, 0, 0] and all(r.density is None for r in rows)
+    assert [r["count"] for r in rows] == [2, 0, 0, 0]
+    assert [r.density for r in rows] == [None, 0.0, 0.0, 0.0]
 
 
 def test_correlation_pairwise_complete(spark):

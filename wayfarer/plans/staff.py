@@ -248,6 +248,6 @@ c AS (SELECT CASE WHEN s.w > 0 THEN least(floor((v.salary - s.lo) / s.w), 19) EL
 SELECT g.bin::INT AS bin, s.lo + g.bin * s.w AS lower,
        CASE WHEN g.bin = 19 THEN s.hi ELSE s.lo + (g.bin + 1) * s.w END AS upper,
        coalesce(c.cnt, 0) AS count,
-       CASE WHEN s.w > 0 THEN coalesce(c.cnt, 0) / (s.n * s.w) END AS density
+       CASE WHEN s.w > 0 THEN coalesce(c.cnt, 0) / (s.n * s.w) WHEN g.bin > 0 THEN 0.0 END AS density
 FROM s, range(20) g(bin) LEFT JOIN c ON c.bin = g.bin
 """
