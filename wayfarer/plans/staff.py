@@ -243,8 +243,12 @@ GROUP BY b.lower, b.upper
 SALARY_HISTOGRAM_SQL = """
 WITH v AS (SELECT salary FROM staff WHERE salary IS NOT NULL),
 s AS (SELECT min(salary) AS lo, max(salary) AS hi, count(*) AS n, (max(salary) - min(salary)) / 20 AS w FROM v),
-c AS (SELECT CASE WHEN s.w > 0 THEN least(floor((v.salary - s.lo) / s.w), 19) ELSE 0 END AS bin, count(*) AS cnt
-      FROM v, s GROUP BY 1)
+g0 AS (SELECT v.salary, s.lo, s.w, least(floor((v.salary - s.lo) / s.w), 19) AS guess FROM v, s WHERE s.w > 0),
+c AS (SELECT CASE WHEN salary < lo + guess * w THEN guess - 1
+                  WHEN guess < 19 AND salary >= lo + (guess + 1) * w THEN guess + 1 ELSE guess END AS bin,
+             count(*) AS cnt
+      FROM g0 GROUP BY 1
+      UNION ALL SELECT 0, count(*) FROM v, s WHERE s.w = 0 HAVING count(*) > 0)
 SELECT g.bin::INT AS bin, s.lo + g.bin * s.w AS lower,
        CASE WHEN g.bin = 19 THEN s.hi ELSE s.lo + (g.bin + 1) * s.w END AS upper,
        coalesce(c.cnt, 0) AS count,
