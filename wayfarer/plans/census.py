@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from wayfarer.session import run_folder
 from wayfarer.sinks.tables import bulk_load
 from wayfarer.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 INT_COLUMNS = {"total_pop", "men", "women", "employed"}
 TEXT_COLUMNS = {"state", "county"}
 
@@ -55,5 +59,5 @@ def load_census(spark: SparkSession, root: str, target: str) -> int:
 def census_bulk_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Load the tract file into a fresh census table and return the table."""
     target = target or f"{run_folder(spark, 'census_bulk_load')}/censusdata"
-    load_census(spark, root, target)
+    log.info("census rows loaded: %d", load_census(spark, root, target))
     return spark.read.parquet(target)

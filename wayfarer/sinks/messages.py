@@ -9,6 +9,7 @@ installed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +24,11 @@ def json_message(columns: Sequence[str | Column]) -> Column:
 
 
 def publish(df: DataFrame, key: Column, value: Column, topic: str, fmt: str = "json") -> int:
-    """Write one record per row to ``topic`` and return the number published
-    (counted from what was written)."""
+    """Write one record per row to ``topic`` and return how many this call
+    published. Each call writes its own ``publish_id=<id>`` folder, so the
+    count is read back from exactly the files it committed, and readers of
+    the topic folder see every publish as one table."""
+    publish_id = uuid.uuid4().hex
     records = df.select(key.alias("key"), value.alias("value"))
-    records.write.mode("append").format(fmt).save(topic)
-    return df.sparkSession.read.schema(records.schema).format(fmt).load(topic).count()
+    records.write.mode("append").format(fmt).save(f"{topic}/publish_id={publish_id}")
+    return df.sparkSession.read.schema(records.schema).format(fmt).load(f"{topic}/publish_id={publish_id}").count()
