@@ -115,3 +115,53 @@ def test_binomial_matches_direct_sum(spark, data_root):
     for vehicle, part in events.groupby("vehicle_number"):
         want = exact_binomial_p(len(part), int((part.ons >= 1).sum()), p0)
         assert math.isclose(got[vehicle], want, rel_tol=1e-6, abs_tol=1e-12), vehicle
+
+
+def incomplete_beta(x, a, b):
+    """Regularized incomplete beta by the classic continued fraction."""
+    if x <= 0 or x >= 1:
+        return float(x >= 1)
+    if x > (a + 1) / (a + b + 2):
+        return 1.0 - incomplete_beta(1 - x, b, a)
+    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
+                     + a * math.log(x) + b * math.log1p(-x)) / a
+    c, d, f = 1.0, 0.0, 1.0
+    for i in range(400):
+        m = i // 2
+        if i == 0:
+            num = 1.0
+        elif i % 2 == 0:
+            num = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+        else:
+            num = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        d = 1.0 + num * d
+        d = 1.0 / (d if abs(d) > 1e-300 else 1e-300)
+        c = 1.0 + num / (c if abs(c) > 1e-300 else 1e-300)
+        f *= c * d
+        if abs(1.0 - c * d) < 1e-15:
+            break
+    return front * (f - 1.0)
+
+
+def test_offset_ttest_matches_direct_computation(spark, data_root):
+    root = f"{data_root}/sf0.1"
+    offsets = spark.read.parquet(f"{root}/stop_offsets.parquet").select("vehicle_number", "relpos").toPandas()
+    offsets = offsets[offsets.relpos.notna()]
+    got = {r.vehicle_number: r for r in stops.offset_bias_ttest(spark, root, alpha=1.01).collect()}
+    checked = 0
+    for vehicle, part in offsets[offsets.vehicle_number.notna()].groupby("vehicle_number"):
+        rest = offsets[offsets.vehicle_number != vehicle].relpos
+        n1, n2 = len(part), len(rest)
+        pooled = ((n1 - 1) * part.relpos.var(ddof=1) + (n2 - 1) * rest.var(ddof=1)) / (n1 + n2 - 2)
+        if n1 < 2 or n2 < 2 or not pooled > 0:
+            assert vehicle not in got
+            continue
+        t = (part.relpos.mean() - rest.mean()) / math.sqrt(pooled * (1 / n1 + 1 / n2))
+        dof = n1 + n2 - 2
+        p = incomplete_beta(dof / (dof + t * t), dof / 2, 0.5)
+        row = got[vehicle]
+        assert row.n == n1 and math.isclose(row.mean_relpos, part.relpos.mean(), rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(row.t_stat, t, rel_tol=1e-6, abs_tol=1e-9), vehicle
+        assert math.isclose(row.p_value, p, rel_tol=1e-6, abs_tol=1e-12), vehicle
+        checked += 1
+    assert checked == len(got) > 0

@@ -77,15 +77,23 @@ def mean_bias_ttest(df: DataFrame, by: str, value: str, alpha: float = 0.005) ->
     rows = df.filter(F.col(value).isNotNull())
     v = F.col(value)
     m2 = F.coalesce(F.var_samp(v) * (F.count(v) - 1), F.lit(0.0))
-    totals = rows.agg(F.struct(F.count(v).alias("n"), F.avg(v).alias("mean"), m2.alias("m2")).alias("t"))
-    groups = rows.filter(F.col(by).isNotNull()).groupBy(by).agg(
-        F.count(v).alias("n1"), F.avg(v).alias("m1"), m2.alias("ss1"))
-    t = totals.scalar()
+    # One pass: per-entity moments and the grand total from a rollup, written
+    # once (one row per entity) because both the totals and the test read it.
+    moments = materialize(rows.rollup(by).agg(
+        F.count(v).alias("n1"), F.avg(v).alias("m1"), m2.alias("ss1"), F.grouping_id().alias("_gid")))
+    # The grand total is a single row of three numbers; it is fetched once and
+    # enters the test as literals instead of a subquery repeated per use.
+    total = moments.filter(F.col("_gid") == 1).select("n1", "m1", "ss1").first()
+    if total is None or not total["n1"]:
+        return moments.select(by, F.col("n1").alias("n"), F.col("m1").alias("mean"),
+                              F.lit(None).cast("double").alias("t_stat"),
+                              F.lit(None).cast("double").alias("p_value")).filter(F.lit(False))
+    groups = moments.filter((F.col("_gid") == 0) & F.col(by).isNotNull())
     n1, m1, ss1 = F.col("n1"), F.col("m1"), F.col("ss1")
-    big_n = t["n"]
+    big_n = F.lit(total["n1"]).cast("bigint")
     n2 = big_n - n1
-    m2_mean = F.try_divide(big_n * t["mean"] - n1 * m1, n2)
-    ss2 = t["m2"] - ss1 - (n1 * n2 / big_n) * F.pow(m1 - m2_mean, 2)
+    m2_mean = F.try_divide(big_n * F.lit(total["m1"]) - n1 * m1, n2)
+    ss2 = F.lit(total["ss1"]) - ss1 - (n1 * n2 / big_n) * F.pow(m1 - m2_mean, 2)
     dof = n1 + n2 - 2
     s2 = (ss1 + F.greatest(ss2, F.lit(0.0))) / dof
     stat = (m1 - m2_mean) / F.sqrt(s2 * (1.0 / n1 + 1.0 / n2))
