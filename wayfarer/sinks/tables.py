@@ -64,7 +64,7 @@ def bulk_load(df: DataFrame, target: str, key: Sequence[str], bad_row=None, fmt:
     payload = df.drop("_bad") if "_bad" in df.columns else df
     dups, bad = key_violations(df, key, bad_row)
     if dups or bad:
-        write_table(payload.limit(0), target, mode="overwrite", fmt=fmt)
+        write_table(payload.filter(F.lit(False)), target, mode="overwrite", fmt=fmt)
         raise LoadRefused(f"load refused: {dups} repeated keys, {bad} unparsable rows")
     write_table(payload, target, mode="overwrite", fmt=fmt)
     return df.sparkSession.read.format(fmt).load(target).count()
