@@ -2,6 +2,7 @@
 readings in arrival order, with valid coordinates."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,3 +126,21 @@ def test_hot_trip_segments_match_plain_zero_filled_speeds(spark, odd):
     plain = sorted(tuple(r) for r in bc.zero_filled_speeds(raw).collect())
     split = sorted(tuple(r) for r in bc.zero_filled_speeds(raw, hot_trip_rows=25, segments=6).collect())
     assert split == plain
+
+
+@pytest.mark.parametrize("hot_rows,segments", [(1, 3), (20, 7)])
+def test_hot_trip_segments_match_plain_gap_report(spark, odd, hot_rows, segments):
+    scored = bc.score_readings(bc.read_breadcrumbs(spark, odd), keep=("act_time", "meters"))
+    rows = scored.filter("outcome = 'accepted'").select("trip_id", "msg_id", "vehicle_id", "act_time", "meters")
+    plain = Counter(tuple(r) for r in bc.trip_gaps(rows).collect())
+    split = Counter(tuple(r) for r in bc.trip_gaps(rows, hot_trip_rows=hot_rows, segments=segments).collect())
+    assert split == plain
+
+
+def test_gap_report_by_hand(spark):
+    rows = [(1, 10, 7, 100, 1000), (2, 10, 8, 130, 1200), (3, 10, 7, 105, 1010), (4, 11, 9, 50, 500)]
+    df = spark.createDataFrame(rows, "msg_id BIGINT, trip_id BIGINT, vehicle_id BIGINT, act_time BIGINT, "
+                                     "meters BIGINT")
+    for hot in (None, 1):
+        got = {r.trip_id: tuple(r) for r in bc.trip_gaps(df, hot_trip_rows=hot, segments=2).collect()}
+        assert got == {10: (10, 7, 3, 25, 190), 11: (11, 9, 1, None, None)}

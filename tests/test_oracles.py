@@ -18,6 +18,7 @@ CASES = [
     ("speed_zero_filled", bc.speed_zero_filled_job, bc.ZERO_FILLED_SPEED_SQL),
     ("route_speed_summary", bc.route_speed_summary, bc.ROUTE_SPEED_SUMMARY_SQL),
     ("orphan_readings", bc.orphan_readings, bc.ORPHAN_READINGS_SQL),
+    ("trip_gap_report", bc.trip_gap_report, bc.TRIP_GAP_REPORT_SQL),
     ("county_integration", county.county_integration, county.COUNTY_INTEGRATION_SQL),
     ("county_clean_counts", county.county_clean_counts, county.CLEAN_COUNTS_SQL),
     ("county_cases_summary", county.county_cases_summary, county.CASES_SUMMARY_SQL),

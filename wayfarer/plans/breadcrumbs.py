@@ -25,6 +25,8 @@ separate deduplication shuffle is needed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -82,18 +84,21 @@ HOT_TRIP_ROWS = 2_000_000
 SEGMENTS = 256
 
 
-def prepared(raw: DataFrame) -> DataFrame:
+def prepared(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The columns the cleaning needs, with the service timestamp parsed
     before any shuffle (a fixed-width value instead of the date text)."""
-    return raw.select("msg_id", TRIP, "vehicle_id", "meters", "act_time", "gps_longitude", "gps_latitude",
+    used = ["msg_id", TRIP, "vehicle_id", "meters", "act_time", "gps_longitude", "gps_latitude"]
+    return raw.select(*used, *[c for c in keep if c not in used],
                       service_timestamp("opd_date", "act_time").alias("tstamp"))
 
 
 def score_readings(raw: DataFrame, max_speed: float = 38.0, max_step: int = 1000,
                    lon_bounds=(-124.0, -121.0), lat_bounds=(44.0, 47.0),
-                   hot_trip_rows: int | None = HOT_TRIP_ROWS, segments: int = SEGMENTS) -> DataFrame:
+                   hot_trip_rows: int | None = HOT_TRIP_ROWS, segments: int = SEGMENTS,
+                   keep: Sequence[str] = ()) -> DataFrame:
     """Every distinct message with its derived values and its ``outcome``:
-    ``accepted`` or the first refusal reason (see ``OUTCOMES``).
+    ``accepted`` or the first refusal reason (see ``OUTCOMES``). ``keep``
+    names raw reading columns (such as ``meters``) to carry along.
 
     A first pass counts readings per trip (one column, combined map-side).
     Without hot trips the whole job is one exchange on the trip id and one
@@ -101,19 +106,19 @@ def score_readings(raw: DataFrame, max_speed: float = 38.0, max_step: int = 1000
     ``score_segmented``; the two parts are stacked. ``hot_trip_rows=None``
     skips the first pass (for inputs already bounded per trip).
     """
-    readings = prepared(raw)
+    readings = prepared(raw, keep)
     rules = row_rules(lon_bounds, lat_bounds)
     hot, small = hot_trips(readings, hot_trip_rows) if hot_trip_rows is not None else (None, True)
     if hot is None:
-        return finish(score_trips(readings, rules, max_speed, max_step))
+        return finish(score_trips(readings, rules, max_speed, max_step), keep)
     lookup = F.broadcast(hot) if small else hot
     normal = readings.join(lookup, TRIP, "left_anti")
     heavy = readings.join(lookup, TRIP, "left_semi")
-    return finish(score_trips(normal, rules, max_speed, max_step)).unionByName(
-        finish(score_segmented(heavy, rules, max_speed, max_step, segments, small)))
+    return finish(score_trips(normal, rules, max_speed, max_step), keep).unionByName(
+        finish(score_segmented(heavy, rules, max_speed, max_step, segments, small), keep))
 
 
-def hot_trips(readings: DataFrame, max_rows: int):
+def hot_trips(readings: DataFrame, max_rows: int, key: str = TRIP):
     """(trip ids with more than ``max_rows`` readings, whether that set is
     small enough to broadcast), or (None, True) when there is none.
 
@@ -121,13 +126,13 @@ def hot_trips(readings: DataFrame, max_rows: int):
     ``BROADCAST_ROWS + 1`` ids come back to the driver; a larger set (only
     possible with a tiny ``max_rows``) is checkpointed and joined normally.
     """
-    counts = readings.filter(F.col(TRIP).isNotNull()).groupBy(TRIP).agg(F.count("*").alias("_n"))
-    hot = counts.filter(F.col("_n") > max_rows).select(TRIP)
+    counts = readings.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"))
+    hot = counts.filter(F.col("_n") > max_rows).select(key)
     ids = [r[0] for r in hot.limit(BROADCAST_ROWS + 1).collect()]
     if not ids:
         return None, True
     if len(ids) <= BROADCAST_ROWS:
-        return readings.sparkSession.createDataFrame([(i,) for i in ids], f"{TRIP} BIGINT"), True
+        return readings.sparkSession.createDataFrame([(i,) for i in ids], f"{key} BIGINT"), True
     return materialize(hot), False
 
 
@@ -225,7 +230,7 @@ def outcome(first_ok: Column, max_speed: float, max_step: int) -> Column:
              .otherwise(F.lit("step")))
 
 
-def finish(step: DataFrame) -> DataFrame:
+def finish(step: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return step.select(
         "msg_id",
         F.col(TRIP).alias("trip_id"),
@@ -234,6 +239,7 @@ def finish(step: DataFrame) -> DataFrame:
         F.col("gps_longitude").alias("longitude"),
         "speed",
         "outcome",
+        *[c for c in keep if c not in (TRIP, "msg_id", "vehicle_id", "tstamp")],
     )
 
 
@@ -410,6 +416,76 @@ def orphan_readings(spark: SparkSession, root: str) -> DataFrame:
     return clean.join(trips, "trip_id", "left_anti").select(*CLEAN_COLUMNS)
 
 
+GAP_ORDER = ["act_time", "msg_id"]
+
+
+def trip_gaps(rows: DataFrame, hot_trip_rows: int | None = HOT_TRIP_ROWS, segments: int = SEGMENTS) -> DataFrame:
+    """(trip_id, vehicle_id, readings, max_gap_s, max_jump_m) per trip of
+    ``rows`` (trip_id, msg_id, vehicle_id, act_time, meters): the vehicle of
+    the trip's first row and the largest clock and odometer differences
+    between consecutive rows in ``(act_time, msg_id)`` order. A one-row trip
+    has NULL differences.
+
+    One window per trip feeds an aggregation on the same key, so the plan has
+    a single exchange. Trips with more than ``hot_trip_rows`` rows are cut
+    into act_time segments (see ``trip_gaps_segmented``).
+    """
+    hot, small = hot_trips(rows, hot_trip_rows, "trip_id") if hot_trip_rows is not None else (None, True)
+    if hot is None:
+        return trip_gaps_plain(rows)
+    lookup = F.broadcast(hot) if small else hot
+    return trip_gaps_plain(rows.join(lookup, "trip_id", "left_anti")).unionByName(
+        trip_gaps_segmented(rows.join(lookup, "trip_id", "left_semi"), segments, small))
+
+
+def _steps(rows: DataFrame, w) -> DataFrame:
+    return rows.withColumns({"_dt": F.col("act_time") - F.lag("act_time").over(w),
+                             "_dx": F.col("meters") - F.lag("meters").over(w)})
+
+
+def trip_gaps_plain(rows: DataFrame) -> DataFrame:
+    steps = _steps(rows, seq.ordered("trip_id", GAP_ORDER))
+    return steps.groupBy("trip_id").agg(
+        F.min_by("vehicle_id", F.struct(*GAP_ORDER)).alias("vehicle_id"),
+        F.count("*").alias("readings"),
+        F.max("_dt").alias("max_gap_s"),
+        F.max("_dx").alias("max_jump_m"))
+
+
+def trip_gaps_segmented(heavy: DataFrame, segments: int, small: bool) -> DataFrame:
+    """Gaps of hot trips: differences inside each (trip, segment) window,
+    plus the boundary differences between one segment's last row and the
+    next segment's first, taken from one summary row per segment."""
+    cuts = [i / segments for i in range(1, segments)]
+    bounds = heavy.groupBy("trip_id").agg(F.percentile_approx("act_time", cuts, 10_000).alias("_b"))
+    rows = heavy.join(F.broadcast(bounds) if small else bounds, "trip_id")
+    rows = rows.withColumn("_seg", F.size(F.filter("_b", lambda x: x < F.col("act_time")))).drop("_b")
+    steps = _steps(rows, seq.ordered(["trip_id", "_seg"], GAP_ORDER))
+    order = F.struct(*GAP_ORDER)
+    pieces = steps.groupBy("trip_id", "_seg").agg(
+        F.min_by(F.struct("act_time", "meters", "vehicle_id"), order).alias("_first"),
+        F.max_by(F.struct("act_time", "meters"), order).alias("_last"),
+        F.count("*").alias("_n"), F.max("_dt").alias("_dt"), F.max("_dx").alias("_dx"))
+    prev = F.lag("_last").over(Window.partitionBy("trip_id").orderBy("_seg"))
+    pieces = pieces.withColumns({"_bdt": F.col("_first.act_time") - prev["act_time"],
+                                 "_bdx": F.col("_first.meters") - prev["meters"]})
+    return pieces.groupBy("trip_id").agg(
+        F.min_by(F.col("_first.vehicle_id"), F.col("_seg")).alias("vehicle_id"),
+        F.sum("_n").alias("readings"),
+        F.greatest(F.max("_dt"), F.max("_bdt")).alias("max_gap_s"),
+        F.greatest(F.max("_dx"), F.max("_bdx")).alias("max_jump_m"))
+
+
+def trip_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per trip, the largest clock gap (seconds) and odometer jump (meters)
+    between consecutive accepted readings: the figures to look at when
+    tuning the cleaning job's step and speed limits."""
+    scored = score_readings(read_breadcrumbs(spark, root), keep=("act_time", "meters"))
+    rows = scored.filter(F.col("outcome") == "accepted").select("trip_id", "msg_id", "vehicle_id",
+                                                               "act_time", "meters")
+    return trip_gaps(rows)
+
+
 # Checking SQL (DuckDB dialect) stating what the cleaning run computes: every
 # distinct message with its derived values and outcome. Tests compare the jobs
 # with it over the same tables.
@@ -447,10 +523,11 @@ WITH d AS (
 SELECT msg_id, event_no_trip AS trip_id, vehicle_id, tstamp, gps_latitude AS latitude,
        gps_longitude AS longitude, speed,
        CASE WHEN speed IS NULL THEN 'no_speed' WHEN NOT ok THEN 'speed'
-            WHEN ok_before = 0 OR (dx > 0 AND dx < 1000) THEN 'accepted' ELSE 'step' END AS outcome
+            WHEN ok_before = 0 OR (dx > 0 AND dx < 1000) THEN 'accepted' ELSE 'step' END AS outcome,
+       act_time, meters
 FROM fin
 UNION ALL
-SELECT msg_id, event_no_trip, vehicle_id, tstamp, gps_latitude, gps_longitude, NULL, row_reason
+SELECT msg_id, event_no_trip, vehicle_id, tstamp, gps_latitude, gps_longitude, NULL, row_reason, act_time, meters
 FROM r WHERE row_reason IS NOT NULL
 """
 
@@ -517,3 +594,15 @@ FACT_ROWS_SQL = f"""
 SELECT msg_id, tstamp, latitude, longitude, speed, trip_id FROM ({ACCEPTED_READINGS_SQL}) c
 WHERE EXISTS (SELECT 1 FROM trip_registry t WHERE t.trip_id = c.trip_id)
 """
+
+TRIP_GAP_REPORT_SQL = f"""
+WITH a AS (SELECT * FROM ({SCORED_READINGS_SQL}) WHERE outcome = 'accepted'),
+s AS (
+  SELECT trip_id, act_time - lag(act_time) OVER w AS dt, meters - lag(meters) OVER w AS dx,
+         first_value(vehicle_id) OVER w AS first_vehicle
+  FROM a WINDOW w AS (PARTITION BY trip_id ORDER BY act_time, msg_id)
+)
+SELECT trip_id, min(first_vehicle) AS vehicle_id, count(*) AS readings, max(dt) AS max_gap_s,
+       max(dx) AS max_jump_m
+FROM s GROUP BY trip_id
+"""
