@@ -93,3 +93,38 @@ def test_published_messages_round_trip(spark, odd):
         message = json.loads(r.message)
         assert set(message) == set(bc.READING_COLUMNS)
         assert all(message[c] == raw[r.msg_id][c] for c in bc.READING_COLUMNS)
+
+
+def test_decoded_messages_equal_the_published_readings(spark, odd):
+    dead_letter = fresh() + "/dead"
+    out = loading.readings_decode(spark, odd, fresh() + "/topic", dead_letter)
+    raw = {r.msg_id: r for r in bc.distinct_messages(bc.read_breadcrumbs(spark, odd)).collect()}
+    rows = out.collect()
+    assert len(rows) == len(raw)
+    assert {r.msg_id for r in rows} == set(raw)
+    for r in rows:
+        assert all(getattr(r, c) == getattr(raw[r.msg_id], c) for c in bc.READING_COLUMNS), r
+    assert spark.read.parquet(dead_letter).count() == 0
+
+
+def test_malformed_messages_go_to_dead_letters(spark):
+    # Made-up messages for the test: one well-formed, one per dead-letter reason.
+    good = {c: 1 for c in bc.READING_COLUMNS} | {"opd_date": "04MAR2024:00:00:00", "gps_hdop": 0.5,
+                                                 "meters": None}
+    records = [
+        (10, json.dumps(good)),
+        (None, json.dumps(good)),
+        (11, "{truncated"),
+        (12, "[1, 2]"),
+        (13, json.dumps({k: v for k, v in good.items() if k != "act_time"})),
+        (14, json.dumps(good | {"vehicle_id": "3901"})),
+        (15, json.dumps(good | {"gps_satellites": 2.5})),
+    ]
+    df = spark.createDataFrame(records, "key BIGINT, value STRING")
+    readings, dead = loading.decode_readings(df)
+    ok = readings.collect()
+    assert [r.msg_id for r in ok] == [10]
+    assert ok[0].meters is None and ok[0].gps_hdop == 0.5 and ok[0].opd_date == "04MAR2024:00:00:00"
+    reasons = {r.key: r.reason for r in dead.collect()}
+    assert reasons == {None: "no_key", 11: "not_json", 12: "not_object", 13: "missing_field",
+                       14: "bad_type", 15: "bad_type"}

@@ -1,5 +1,5 @@
 """Loading cleaned readings: raw archive, fact and orphan tables, trip
-dimension, and publishing readings as messages.
+dimension, and publishing readings as messages and decoding them again.
 
 Every writer is replay-safe: archives and fact tables are written under a
 date or batch partition with dynamic overwrite, and the trip dimension is
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators import sequence as seq
+from wayfarer.functions import json as js
 from wayfarer.plans import breadcrumbs as bc
 from wayfarer.session import run_folder
 from wayfarer.sinks import messages
@@ -140,3 +141,62 @@ def readings_publish(spark: SparkSession, root: str, topic: str | None = None) -
     log.info("messages published: %d", sent)
     return spark.read.schema("key BIGINT, value STRING").json(topic).select(
         F.col("key").alias("msg_id"), F.col("value").alias("message"))
+
+
+# Checking SQL: every distinct reading, as a subscriber should decode it.
+DECODED_READINGS_SQL = """
+SELECT DISTINCT msg_id, event_no_trip, event_no_stop, opd_date, vehicle_id, meters, act_time,
+       gps_longitude, gps_latitude, gps_satellites, gps_hdop
+FROM breadcrumbs
+"""
+
+# Each reading field of a message and how strictly it is typed when decoded.
+READING_KINDS = {"event_no_trip": "long", "event_no_stop": "long", "opd_date": "string",
+                 "vehicle_id": "long", "meters": "long", "act_time": "long",
+                 "gps_longitude": "double", "gps_latitude": "double", "gps_satellites": "int",
+                 "gps_hdop": "double"}
+
+# Dead-letter reasons, in the order they are tested.
+DECODE_REASONS = ["no_key", "not_json", "not_object", "missing_field", "bad_type"]
+
+
+def decode_readings(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``(key, value)`` reading messages into typed readings
+    ``(msg_id, <reading columns>)`` and dead letters ``(key, value, reason)``.
+
+    A message is decoded when its key is set and its value is one JSON object
+    with every reading field, each either JSON ``null`` or of the field's
+    type; anything else is a dead letter with the first reason it fails. Works
+    on batch and streaming frames alike: it is one projection and a filter.
+    """
+    v = js.parse("value")
+    present = [js.json_type(F.col("_v"), f"$.{c}").isNotNull() for c in bc.READING_COLUMNS]
+    typed = {c: js.field(F.col("_v"), f"$.{c}", kind) for c, kind in READING_KINDS.items()}
+    wrong = [(js.json_type(F.col("_v"), f"$.{c}") != "VOID") & typed[c].isNull() for c in bc.READING_COLUMNS]
+    checks = [F.col("key").isNull(), F.col("_v").isNull(), ~js.is_object(F.col("_v")),
+              ~F.coalesce(*[F.when(~p, F.lit(False)) for p in present], F.lit(True)),
+              F.coalesce(*[F.when(w, F.lit(True)) for w in wrong], F.lit(False))]
+    reason = F.lit(None).cast("string")
+    for name, failed in reversed(list(zip(DECODE_REASONS, checks))):
+        reason = F.when(failed, F.lit(name)).otherwise(reason)
+    staged = records.select("key", "value", v.alias("_v")).withColumn("reason", reason)
+    readings = staged.filter(F.col("reason").isNull()).select(
+        F.col("key").cast("bigint").alias("msg_id"), *[typed[c].alias(c) for c in bc.READING_COLUMNS])
+    dead = staged.filter(F.col("reason").isNotNull()).select("key", "value", "reason")
+    return readings, dead
+
+
+def readings_decode(spark: SparkSession, root: str, topic: str | None = None,
+                    dead_letter: str | None = None) -> DataFrame:
+    """Subscriber side of ``readings_publish``: publish the distinct readings,
+    read the topic back and decode every message; malformed messages are
+    written to ``dead_letter``. Returns the decoded readings."""
+    base = run_folder(spark, "readings_decode")
+    topic = topic or f"{base}/topic"
+    dead_letter = dead_letter or f"{base}/dead_letter"
+    readings_publish(spark, root, topic)
+    records = spark.read.schema("key BIGINT, value STRING").json(topic)
+    readings, dead = decode_readings(records)
+    dead.write.mode("overwrite").parquet(dead_letter)
+    log.info("dead letters: %d", spark.read.parquet(dead_letter).count())
+    return readings
