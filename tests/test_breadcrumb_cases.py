@@ -128,6 +128,34 @@ def test_hot_trip_segments_match_plain_zero_filled_speeds(spark, odd):
     assert split == plain
 
 
+def test_zero_filled_speeds_carry_kept_columns_on_both_paths(spark, odd):
+    raw = bc.read_breadcrumbs(spark, odd)
+    vehicle = {r.msg_id: r.vehicle_id for r in bc.distinct_messages(raw).collect()}
+    plain = sorted(tuple(r) for r in bc.zero_filled_speeds(raw).collect())
+    for hot_rows in (None, 25):
+        kept = bc.zero_filled_speeds(raw, hot_trip_rows=hot_rows, segments=6, keep=["vehicle_id"]).collect()
+        assert all(r.vehicle_id == vehicle[r.msg_id] for r in kept)
+        assert sorted((r.msg_id, r.trip_id, r.speed) for r in kept) == plain
+
+
+def test_vehicle_speed_comparison_counts_every_reading(spark, odd):
+    raw = bc.read_breadcrumbs(spark, odd)
+    rows = bc.vehicle_speed_comparison(spark, odd).collect()
+    distinct = bc.distinct_messages(raw).collect()
+    accepted = bc.breadcrumb_clean(spark, odd).collect()
+    assert len({r.vehicle_id for r in rows}) == len(rows)
+    assert Counter({r.vehicle_id: r.readings for r in rows}) == Counter(r.vehicle_id for r in distinct)
+    assert sum(r.accepted_readings for r in rows) == len(accepted)
+    for r in rows:
+        mine = [a.speed for a in accepted if a.vehicle_id == r.vehicle_id]
+        assert r.accepted_readings == len(mine)
+        if mine:
+            assert r.validated_max_speed == max(mine)
+            assert r.validated_avg_speed == pytest.approx(sum(mine) / len(mine))
+        else:
+            assert r.validated_avg_speed is None and r.validated_max_speed is None
+
+
 @pytest.mark.parametrize("hot_rows,segments", [(1, 3), (20, 7)])
 def test_hot_trip_segments_match_plain_gap_report(spark, odd, hot_rows, segments):
     scored = bc.score_readings(bc.read_breadcrumbs(spark, odd), keep=("act_time", "meters"))

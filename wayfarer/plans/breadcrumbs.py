@@ -317,26 +317,28 @@ def zero_filled_order() -> list[Column]:
 
 
 def zero_filled_speeds(readings: DataFrame, hot_trip_rows: int | None = HOT_TRIP_ROWS,
-                       segments: int = SEGMENTS) -> DataFrame:
+                       segments: int = SEGMENTS, keep: Sequence[str] = ()) -> DataFrame:
     """Per-reading speed in file order without validation (see
     ``operators.sequence.speed_zero_filled``), with hot trips split into
-    segments as in the cleaning job."""
-    readings = readings.select("msg_id", TRIP, "meters", "act_time")
+    segments as in the cleaning job. ``keep`` names reading columns carried
+    through to the output."""
+    readings = readings.select("msg_id", TRIP, "meters", "act_time", *keep)
     hot, small = hot_trips(readings, hot_trip_rows) if hot_trip_rows is not None else (None, True)
     if hot is None:
-        return zero_filled_trips(readings)
+        return zero_filled_trips(readings, keep)
     lookup = F.broadcast(hot) if small else hot
-    return zero_filled_trips(readings.join(lookup, TRIP, "left_anti")).unionByName(
-        zero_filled_segmented(readings.join(lookup, TRIP, "left_semi"), segments, small))
+    return zero_filled_trips(readings.join(lookup, TRIP, "left_anti"), keep).unionByName(
+        zero_filled_segmented(readings.join(lookup, TRIP, "left_semi"), segments, small, keep))
 
 
-def zero_filled_trips(readings: DataFrame) -> DataFrame:
+def zero_filled_trips(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     readings = without_copies(readings, seq.ordered(TRIP, zero_filled_order()))
     out = seq.speed_zero_filled(readings, TRIP, zero_filled_order(), "act_time", "meters")
-    return out.select("msg_id", F.col(TRIP).alias("trip_id"), "speed")
+    return out.select("msg_id", F.col(TRIP).alias("trip_id"), "speed", *keep)
 
 
-def zero_filled_segmented(heavy: DataFrame, segments: int, small: bool) -> DataFrame:
+def zero_filled_segmented(heavy: DataFrame, segments: int, small: bool,
+                          keep: Sequence[str] = ()) -> DataFrame:
     """Zero-filled speeds of hot trips cut into act_time segments (readings
     without a clock sort last, so they form the final segment). The previous
     row across a boundary and the trip's second row come from summaries."""
@@ -370,7 +372,7 @@ def zero_filled_segmented(heavy: DataFrame, segments: int, small: bool) -> DataF
     second = step.filter(F.col("_rank") == 2).select(TRIP, F.col("_raw").alias("_second"))
     step = step.join(F.broadcast(second) if small else second, TRIP, "left")
     speed = F.when(F.col("_rank") == 1, F.coalesce(F.col("_second"), F.lit(0.0))).otherwise(F.col("_raw"))
-    return step.select("msg_id", F.col(TRIP).alias("trip_id"), speed.alias("speed"))
+    return step.select("msg_id", F.col(TRIP).alias("trip_id"), speed.alias("speed"), *keep)
 
 
 def speed_zero_filled_job(spark: SparkSession, root: str) -> DataFrame:
@@ -378,6 +380,34 @@ def speed_zero_filled_job(spark: SparkSession, root: str) -> DataFrame:
     return zero_filled_speeds(read_breadcrumbs(spark, root))
 
 
+def vehicle_speed_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Per vehicle: the zero-filled speed variant over every distinct reading
+    next to the validated speeds of its accepted readings, to show how much
+    the validation changes each vehicle's speed profile.
+
+    Both inputs are tagged and stacked so one aggregation (partial on the map
+    side, so a vehicle holding a large share of rows is combined before the
+    shuffle) produces every column.
+    """
+    raw = read_breadcrumbs(spark, root)
+    filled = zero_filled_speeds(raw, keep=["vehicle_id"]).select(
+        "vehicle_id", "speed", F.lit(True).alias("_filled"))
+    validated = breadcrumb_clean(spark, root).select("vehicle_id", "speed", F.lit(False).alias("_filled"))
+    both = filled.unionByName(validated)
+
+    def of(filled_side: bool, value: Column) -> Column:
+        return F.when(F.col("_filled") == F.lit(filled_side), value)
+    return both.groupBy("vehicle_id").agg(
+        F.count(of(True, F.lit(1))).alias("readings"),
+        F.count(of(True, F.when(F.col("speed") == 0, F.lit(1)))).alias("zero_speed_readings"),
+        F.avg(of(True, F.col("speed"))).alias("zero_filled_avg_speed"),
+        F.max(of(True, F.col("speed"))).alias("zero_filled_max_speed"),
+        F.count(of(False, F.lit(1))).alias("accepted_readings"),
+        F.avg(of(False, F.col("speed"))).alias("validated_avg_speed"),
+        F.max(of(False, F.col("speed"))).alias("validated_max_speed"),
+    )
+
+
 def route_speed_summary(spark: SparkSession, root: str) -> DataFrame:
     """Observed speed per route: accepted readings joined to the trip table.
 
@@ -578,6 +608,23 @@ SELECT msg_id, event_no_trip AS trip_id,
 FROM s
 """
 
+VEHICLE_SPEED_COMPARISON_SQL = f"""
+WITH v AS (SELECT DISTINCT msg_id, vehicle_id FROM breadcrumbs),
+filled AS (
+  SELECT v.vehicle_id, count(*) AS readings, count(*) FILTER (WHERE z.speed = 0) AS zero_speed_readings,
+         avg(z.speed) AS zero_filled_avg_speed, max(z.speed) AS zero_filled_max_speed
+  FROM ({ZERO_FILLED_SPEED_SQL}) z JOIN v USING (msg_id) GROUP BY v.vehicle_id
+),
+validated AS (
+  SELECT vehicle_id, count(*) AS accepted_readings, avg(speed) AS validated_avg_speed,
+         max(speed) AS validated_max_speed
+  FROM ({ACCEPTED_READINGS_SQL}) c GROUP BY vehicle_id
+)
+SELECT f.vehicle_id, f.readings, f.zero_speed_readings, f.zero_filled_avg_speed, f.zero_filled_max_speed,
+       coalesce(a.accepted_readings, 0) AS accepted_readings, a.validated_avg_speed, a.validated_max_speed
+FROM filled f LEFT JOIN validated a ON f.vehicle_id IS NOT DISTINCT FROM a.vehicle_id
+"""
+
 ROUTE_SPEED_SUMMARY_SQL = f"""
 SELECT t.route_id, count(DISTINCT c.trip_id) AS trips, count(*) AS readings, avg(c.speed) AS avg_speed,
        max(c.speed) AS max_speed
