@@ -167,19 +167,27 @@ def decode_readings(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     A message is decoded when its key is set and its value is one JSON object
     with every reading field, each either JSON ``null`` or of the field's
     type; anything else is a dead letter with the first reason it fails. Works
-    on batch and streaming frames alike: it is one projection and a filter.
+    on batch and streaming frames alike: it is projections, a one-row
+    generator and a filter.
     """
-    v = js.parse("value")
-    present = [js.json_type(F.col("_v"), f"$.{c}").isNotNull() for c in bc.READING_COLUMNS]
-    typed = {c: js.field(F.col("_v"), f"$.{c}", kind) for c, kind in READING_KINDS.items()}
-    wrong = [(js.json_type(F.col("_v"), f"$.{c}") != "VOID") & typed[c].isNull() for c in bc.READING_COLUMNS]
-    checks = [F.col("key").isNull(), F.col("_v").isNull(), ~js.is_object(F.col("_v")),
+    v = F.col("_v")
+    kinds = {c: F.col(f"_t_{c}") for c in bc.READING_COLUMNS}
+    present = [kinds[c].isNotNull() for c in bc.READING_COLUMNS]
+    typed = {c: js.field(v, f"$.{c}", kind, kinds[c]) for c, kind in READING_KINDS.items()}
+    wrong = [(kinds[c] != "VOID") & typed[c].isNull() for c in bc.READING_COLUMNS]
+    checks = [F.col("key").isNull(), v.isNull(), ~js.is_object(v),
               ~F.coalesce(*[F.when(~p, F.lit(False)) for p in present], F.lit(True)),
               F.coalesce(*[F.when(w, F.lit(True)) for w in wrong], F.lit(False))]
     reason = F.lit(None).cast("string")
     for name, failed in reversed(list(zip(DECODE_REASONS, checks))):
         reason = F.when(failed, F.lit(name)).otherwise(reason)
-    staged = records.select("key", "value", v.alias("_v")).withColumn("reason", reason)
+    # Parse once, then take each field's JSON type once; the reason comes out
+    # of a one-row generator so that the two filters below stay above it:
+    # pushed under the parse, they would re-parse the message for every check.
+    parsed = records.select("key", "value", js.parse("value").alias("_v"))
+    staged = parsed.select("key", "value", "_v", *[js.json_type(v, f"$.{c}").alias(f"_t_{c}")
+                                                   for c in bc.READING_COLUMNS]).select(
+        "*", F.explode(F.array(reason)).alias("reason"))
     readings = staged.filter(F.col("reason").isNull()).select(
         F.col("key").cast("bigint").alias("msg_id"), *[typed[c].alias(c) for c in bc.READING_COLUMNS])
     dead = staged.filter(F.col("reason").isNotNull()).select("key", "value", "reason")
