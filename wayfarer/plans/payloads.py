@@ -38,7 +38,7 @@ def fetches(spark: SparkSession, root: str, source: str) -> DataFrame:
 
 
 def successful_json(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("status") == 200).withColumn("_v", js.parse("body")).filter(F.col("_v").isNotNull())
+    return js.with_parsed(df.filter(F.col("status") == 200), "body").filter(F.col("_v").isNotNull())
 
 
 def explode_array(df: DataFrame, path: str, keep: list[str]) -> DataFrame:
@@ -64,8 +64,10 @@ def failed_fetches(log_rows: DataFrame) -> DataFrame:
     reason = (F.when(F.col("status").isNull(), F.lit("transport"))
                .when(F.col("status") != 200, F.lit("http"))
                .when(~is_arr, F.lit("body")))
+    # The reason comes out of a one-row generator so the filter does not
+    # parse the body a second time.
     return log_rows.select("request_id", "request_key", utc_date(F.col("requested_at")).alias("fetch_date"),
-                           "status", reason.alias("reason")).filter(F.col("reason").isNotNull())
+                           "status", F.explode(F.array(reason)).alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def fetch_route_responses(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
