@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from wayfarer.llm.text import map_text, slices, split_blobs, word_hashes, words_of
+from wayfarer.llm.text import map_text, path_labels, slices, split_blobs, word_hashes, words_of
 from wayfarer.session import ship_package
 from wayfarer.sources.tables import read_table
 
@@ -28,23 +28,6 @@ WINDOW = 13
 GROUP_SUFFIXES = 2_000_000
 PREFIX_WORDS = (1, 3)
 BUCKETS = 1 << 14
-STEP = 0x9E3779B97F4A7C15
-
-
-def path_labels(hashes: np.ndarray, words: int) -> np.ndarray:
-    """One label for every run of ``words`` words: the value of a polynomial in their hashes."""
-    n = len(hashes) - words + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
-    out, done, run, width = np.zeros(n, np.uint64), 0, hashes, 1
-    while width <= words:
-        if words & width:
-            out = out * np.uint64(pow(STEP, width, 1 << 64)) + run[done:done + n]
-            done += width
-        if width * 2 <= words:
-            run = run[:-width] * np.uint64(pow(STEP, width, 1 << 64)) + run[width:]
-        width *= 2
-    return out
 
 
 def suffixes(part: pa.RecordBatch, window: int):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from wayfarer.session import ship_package
 
 SLICE_BYTES = 8 << 20
+STEP = 0x9E3779B97F4A7C15  # an odd multiplier for hashes of runs
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
@@ -56,6 +57,22 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def path_labels(hashes: np.ndarray, words: int) -> np.ndarray:
+    """One label for every run of ``words`` hashes: the value of a polynomial in them."""
+    n = len(hashes) - words + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    out, done, run, width = np.zeros(n, np.uint64), 0, hashes, 1
+    while width <= words:
+        if words & width:
+            out = out * np.uint64(pow(STEP, width, 1 << 64)) + run[done:done + n]
+            done += width
+        if width * 2 <= words:
+            run = run[:-width] * np.uint64(pow(STEP, width, 1 << 64)) + run[width:]
+        width *= 2
+    return out
+
+
 def split_blobs(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     """Binary array whose item i holds ``values[starts[i]:starts[i + 1]]`` as raw bytes."""
     width = values.dtype.itemsize
