@@ -16,7 +16,9 @@ from wayfarer.sources.tables import read_table
 NGRAM = 5
 TABLE_BITS = 18
 # Labelled texts to learn from, at most so many of each class. They are read whole.
-TEXTS_PER_CLASS = 3_000
+TEXTS_PER_CLASS = 2_000
+# n-grams of fewer labelled texts than this carry no weight.
+MIN_TEXTS = 5
 ROUNDS = 60
 BYTE_HASHES = np.random.default_rng(5).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -29,7 +31,8 @@ class LinearModel:
     constant: float
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        odds = np.array([self.weights[ngrams(t)].sum(dtype=float) + self.constant for t in texts])
+        found = [ngrams(t) for t in texts]
+        odds = np.array([self.weights[f].sum(dtype=float) / max(1, len(f)) ** 0.5 for f in found]) + self.constant
         return 1 / (1 + np.exp(-np.clip(odds, -700, 700)))
 
 
@@ -42,25 +45,30 @@ def ngrams(text: str | None) -> np.ndarray:
 def fit(found: list[np.ndarray], toxic: np.ndarray, prior: float) -> LinearModel:
     """Logistic regression on n-gram presence, each feature scaled by its log-count ratio.
 
+    A text's features are divided by the root of their number, so that long
+    and short texts weigh alike.
     ``prior`` is the log-odds of toxic texts among all labelled ones; the
     sample's own share of them is taken out of the constant.
     """
     size, n = 1 << TABLE_BITS, len(found)
-    places, row = np.concatenate(found), np.repeat(np.arange(n, dtype=np.int32), [len(f) for f in found])
+    sizes = np.array([len(f) for f in found])
+    places, row = np.concatenate(found), np.repeat(np.arange(n, dtype=np.int32), sizes)
+    common = np.bincount(places, minlength=size)[places] >= MIN_TEXTS
+    places, row = places[common], row[common]
     with_toxic = np.bincount(places, toxic[row], size)
     without = np.bincount(places, minlength=size) - with_toxic
     ratio = np.log((with_toxic + 1) / (toxic.sum() + 2)) - np.log((without + 1) / (n - toxic.sum() + 2))
-    values = ratio[places].astype(np.float32)
+    values = (ratio[places] / np.sqrt(np.maximum(sizes, 1))[row]).astype(np.float32)
     weights, constant = np.zeros(size), 0.0
     moves, constant_moves = np.full(size, 1e-12), 1e-12
     for _ in range(ROUNDS):  # gradient steps, each weight with its own step size
         odds = np.bincount(row, weights[places] * values, n) + constant
         error = (1 / (1 + np.exp(-np.clip(odds, -700, 700))) - toxic) / n
-        slope = np.bincount(places, error[row] * values, size) + 1e-3 * weights
+        slope = np.bincount(places, error[row] * values, size) + 1e-6 * weights
         moves += slope**2
-        weights -= 0.5 * slope / np.sqrt(moves)
+        weights -= 1.5 * slope / np.sqrt(moves)
         constant_moves += error.sum() ** 2
-        constant -= 0.5 * error.sum() / np.sqrt(constant_moves)
+        constant -= 1.5 * error.sum() / np.sqrt(constant_moves)
     sampled = np.log(toxic.sum() / (n - toxic.sum()))
     return LinearModel((weights * ratio).astype(np.float32), float(constant + prior - sampled))
 
