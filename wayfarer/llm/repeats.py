@@ -26,6 +26,8 @@ from wayfarer.sources.tables import read_table
 WINDOW = 13
 # Suffixes in one group, about 50 bytes each while its subtree is built.
 GROUP_SUFFIXES = 2_000_000
+# Words of the documents that are cut in one go.
+BUCKET_SUFFIXES = 500_000
 PREFIX_WORDS = (1, 3)
 BUCKETS = 1 << 14
 
@@ -52,10 +54,17 @@ def buckets(hashes: np.ndarray, starts: np.ndarray, words: int) -> np.ndarray:
     return (path_labels(hashes, words)[starts] >> np.uint64(50)).astype(np.int64)
 
 
-def prefix_groups(docs: DataFrame, window: int, group_suffixes: int) -> list[np.ndarray]:
+def bucket_of(doc_id, buckets: int):
+    """The bucket in which a document meets its repeats; for Spark columns and arrays alike."""
+    if isinstance(doc_id, np.ndarray):
+        return (doc_id ^ (doc_id >> 16)) % buckets
+    return F.pmod(doc_id.bitwiseXOR(F.shiftright(doc_id, 16)), F.lit(buckets))
+
+
+def prefix_groups(docs: DataFrame, window: int, group_suffixes: int):
     """Plan the groups from the number of suffixes behind every prefix, over all documents.
 
-    Returns, for each bucket of one-word prefixes, its group or -1 where it is
+    Returns the number of suffixes and three arrays: for each bucket of one-word prefixes, its group or -1 where it is
     too large; then for the longer prefixes the first group and the number of
     groups that the whole window decides between.
     """
@@ -81,13 +90,18 @@ def prefix_groups(docs: DataFrame, window: int, group_suffixes: int) -> list[np.
     shared = np.cumsum(small) // group_suffixes
     own = shared[-1] + 1 + np.cumsum(np.where(ways > 1, ways, 0)) - ways
     first = group.max() + 1 + np.where(ways == 1, shared, own)
-    return [group, first, ways]
+    return int(short.sum()), group, first, ways
+
 
+def repeated_labels(docs: DataFrame, window: int, group_suffixes: int) -> tuple[DataFrame, int]:
+    """The labels of each document's windows that also start in a document with a smaller doc_id.
 
-def repeated_labels(docs: DataFrame, window: int, group_suffixes: int) -> DataFrame:
-    """The labels of each document's windows that also start in a document with a smaller doc_id."""
-    short, first, ways = prefix_groups(docs, window, group_suffixes)
+    They come in rows of many documents, one row for each group and bucket of
+    documents, and with the number of buckets.
+    """
+    total, short, first, ways = prefix_groups(docs, window, group_suffixes)
     n_groups = int((first + ways).max())
+    n_buckets = total // BUCKET_SUFFIXES | 1
 
     def send(part):
         hashes, ids, starts = suffixes(part, window)
@@ -126,23 +140,22 @@ def repeated_labels(docs: DataFrame, window: int, group_suffixes: int) -> DataFr
             heads = np.flatnonzero(np.append(True, labels[1:] != labels[:-1]))
             later = ids > np.repeat(ids[heads], np.diff(np.append(heads, len(ids))))
             labels, ids = labels[later], ids[later]
-        order = np.argsort(ids, kind="stable")
-        labels, ids = labels[order], ids[order]
-        heads = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[:len(ids)])
-        return pa.table({"doc_id": ids[heads], "labels": split_blobs(labels, heads)})
+        bucket = bucket_of(ids, n_buckets)
+        order = np.lexsort((ids, bucket))  # equal ids side by side also compress well
+        labels, ids, bucket = labels[order], ids[order], bucket[order]
+        heads = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[:len(ids)])
+        return pa.table({"bucket": bucket[heads], "labels": split_blobs(labels, heads), "doc_ids": split_blobs(ids, heads)})
 
     sent = map_text(docs, send, "group BIGINT, labels BINARY, doc_ids BINARY, sizes BINARY")
-    return (sent.groupBy("group").applyInArrow(subtree, "doc_id BIGINT, labels BINARY")
-            .groupBy("doc_id").agg(F.collect_list("labels").alias("repeated_labels")))
+    return sent.groupBy("group").applyInArrow(subtree, "bucket BIGINT, labels BINARY, doc_ids BINARY"), n_buckets
 
 
-def without(text: str | None, repeated: list[bytes] | None, window: int, keep_layout: bool):
+def without(text: str | None, repeated: np.ndarray, window: int, keep_layout: bool):
     """The text without its repeated windows, its number of words and how many were cut."""
     words = words_of(text)
     gone = np.zeros(len(words) + 1, np.int64)
-    if repeated and len(words) >= window:
-        labels = path_labels(word_hashes(words), window)
-        hits = np.flatnonzero(np.isin(labels, np.frombuffer(b"".join(repeated), np.uint64)))
+    if len(repeated) and len(words) >= window:
+        hits = np.flatnonzero(np.isin(path_labels(word_hashes(words), window), repeated))
         np.add.at(gone, hits, 1)
         np.add.at(gone, hits + window, -1)
     gone = np.cumsum(gone)[:-1] > 0
@@ -173,21 +186,31 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, keep_layout: bool = Tr
     equal doc_id are not repeats of each other.
     """
     ship_package(docs.sparkSession)
-    columns = [f for f in docs.schema.fields if f.name not in ("n_words", "n_removed", "repeated_labels")]
+    columns = [f for f in docs.schema.fields if f.name not in ("n_words", "n_removed")]
     names = [f.name for f in columns]
     schema = StructType([*columns, StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    repeated = repeated_labels(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), window, group_suffixes)
-
-    def cut(part):
-        found = [without(t, r, window, keep_layout) for t, r in
-                 zip(part.column("text").to_pylist(), part.column("repeated_labels").to_pylist())]
-        texts, words, removed = zip(*found)
-        text = pa.array(texts, part.schema.field("text").type)
-        return pa.RecordBatch.from_arrays(
-            [*(text if n == "text" else part.column(n) for n in names), pa.array(words, pa.int64()),
-             pa.array(removed, pa.int64())], names=[*names, "n_words", "n_removed"])
+    repeated, n_buckets = repeated_labels(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), window,
+                                          group_suffixes)
 
-    return map_text(docs.select(*names).join(repeated, "doc_id", "left").select(*names, "repeated_labels"), cut, schema)
+    def cut(part: pa.Table, found: pa.Table) -> pa.Table:
+        labels, ids = (np.frombuffer(b"".join(found.column(c).to_pylist()), kind)
+                       for c, kind in (("labels", np.uint64), ("doc_ids", np.int64)))
+        order = np.argsort(ids, kind="stable")
+        labels, ids = labels[order], ids[order]
+        own = np.array([i or 0 for i in part.column("doc_id").to_pylist()], np.int64)
+        known = part.column("doc_id").is_valid().to_pylist()
+        ends = zip(np.searchsorted(ids, own).tolist(), np.searchsorted(ids, own, side="right").tolist(), known)
+        rows = [without(t, labels[a:b if k else a], window, keep_layout)
+                for t, (a, b, k) in zip(part.column("text").to_pylist(), ends)]
+        texts, words, removed = zip(*rows) if rows else ([], [], [])
+        new = {"text": pa.array(texts, pa.string()), "n_words": pa.array(words, pa.int64()),
+               "n_removed": pa.array(removed, pa.int64())}
+        return pa.table({n: new[n] if n in new else part.column(n) for n in schema.names})
+
+    # Rows without doc_id have no repeats and go to any bucket.
+    place = bucket_of(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), n_buckets)
+    return (docs.select(*names).groupBy(place.alias("bucket_of_document"))
+            .cogroup(repeated.groupBy("bucket")).applyInArrow(cut, schema))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
