@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import string
 import struct
 
 import numpy as np
@@ -15,6 +16,7 @@ CACHED_WORDS = 1_000_000
 # Texts with runs of white space, or with other white space than spaces and
 # line feeds, are cut by the slower pattern below.
 _UNUSUAL = ["  ", " \n", "\n ", "\n\n", "\0", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
+_LETTER_BEFORE = frozenset(" " + string.ascii_letters)
 _UNIT_START = re.compile(r"(?<=\S)(?=[ \n])")
 
 
@@ -40,14 +42,21 @@ class WordEncoder(dict):
         self.folds_case = lower.ids == upper.ids
 
     def __missing__(self, unit: str) -> bytes:
-        word = unit[1:]
-        if unit[:1] == " " and word.isascii() and word.isalpha():
+        first, word = unit[:1], unit[1:]
+        if first == "\n" and word:
+            found = self[first] + self[word]
+        elif word[-1:] in (".", ",") and word[:-1].isalpha() and first in _LETTER_BEFORE:
+            # A mark after letters is a piece of its own; the word itself is often known.
+            found = self[unit[:-1]] + self[unit[-1]]
+        elif first == " " and word.isascii() and word.isalpha():
             # Plain letters are one piece for the merge rules, which saves the
             # costly general path.
-            ids = [t.id for t in self.model.tokenize(self.space + (word.lower() if self.folds_case else word))]
+            pieces = self.model.tokenize(self.space + (word.lower() if self.folds_case else word))
+            found = struct.pack(f"<{len(pieces)}I", *[p.id for p in pieces])
         else:
             ids = self.tokenizer.encode(unit, add_special_tokens=False).ids
-        found = self[unit] = struct.pack(f"<{len(ids)}I", *ids)
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        self[unit] = found
         return found
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
