@@ -111,7 +111,8 @@ def read_id_files(spark: SparkSession, path: str) -> DataFrame:
                 with store.open_input_file(f"{folder}/{row['file']}") as source:
                     yield from documents(source, row["first"])
 
-    return files.repartition("file").mapInArrow(run, "doc_id BIGINT, start BIGINT, ids BINARY")
+    # One task for each file, whose number a writer's tasks have set.
+    return files.repartitionByRange(max(1, files.count()), "file").mapInArrow(run, "doc_id BIGINT, start BIGINT, ids BINARY")
 
 
 def documents(source, first: int):

@@ -21,19 +21,25 @@ def encode(values: np.ndarray) -> np.ndarray:
     values = np.asarray(values, np.uint64)
     n = len(values)
     padded = np.concatenate([values, np.zeros(COUNTS.max(), np.uint64)])
-    best = np.full(n, SINGLE, np.int64)
+    best = np.full(n, SINGLE, np.int8)
+    short = padded.astype(np.uint32) if n and values.max() < 1 << 32 else padded
     for selector in range(SINGLE - 1, 0, -1):
         count, width = int(COUNTS[selector]), int(WIDTHS[selector])
-        large = np.concatenate([[0], np.cumsum(padded >> np.uint64(width) != 0, dtype=np.int32)])
-        fits = large[count:count + n] == large[:n]
+        # Values fit where a run of ``count`` small ones begins; runs double up to that length.
+        fits, run = short < (1 << width), 1
+        while run < count:
+            step = min(run, count - run)
+            fits = fits[:-step] & fits[step:]
+            run += step
+        fits = fits[:n]
         if not fits.any():
             break  # narrower values in longer runs fit nowhere either
-        best[fits] = selector
-    following = (np.arange(n) + COUNTS[best]).tolist()
+        np.copyto(best, selector, where=fits)
+    taken = COUNTS.astype(np.uint8)[best].tobytes()
     starts, at = [], 0
     while at < n:
         starts.append(at)
-        at = following[at]
+        at += taken[at]
     starts = np.array(starts, np.int64)
     chosen = best[starts]
     escaped = padded[starts] > LOW_60

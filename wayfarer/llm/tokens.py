@@ -43,7 +43,7 @@ class WordEncoder(dict):
 
     def __missing__(self, unit: str) -> bytes:
         first, word = unit[:1], unit[1:]
-        if first == "\n" and word:
+        if first == "\n" and word and not word[0].isspace():
             found = self[first] + self[word]
         elif word[-1:] in (".", ",") and word[:-1].isalpha() and first in _LETTER_BEFORE:
             # A mark after letters is a piece of its own; the word itself is often known.
