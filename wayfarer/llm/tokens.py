@@ -7,6 +7,7 @@ import os
 import re
 import string
 import struct
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -17,9 +18,21 @@ CACHED_WORDS = 1_000_000
 # line feeds, are cut by the slower pattern below.
 _UNUSUAL = ["  ", " \n", "\n ", "\n\n", "\0", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 _LETTER_BEFORE = frozenset(" " + string.ascii_letters)
+_LATIN_END = "\u0250"
 _UNIT_START = re.compile(r"(?<=\S)(?=[ \n])")
 
 
+class ByteSymbols(dict):
+    """How byte-level merge rules write each character, by code point."""
+
+    def __missing__(self, code: int) -> str:
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        [(symbols, _)] = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))
+        self[code] = symbols
+        return symbols
+
+
 class WordEncoder(dict):
     """Encode texts with a ``tokenizers`` file, one word at a time.
 
@@ -40,6 +53,7 @@ class WordEncoder(dict):
         lower, upper = (self.tokenizer.encode(x, add_special_tokens=False) for x in (" a", " A"))
         self.space = lower.tokens[0][0].replace("a", "")
         self.folds_case = lower.ids == upper.ids
+        self.symbols = ByteSymbols()
 
     def __missing__(self, unit: str) -> bytes:
         first, word = unit[:1], unit[1:]
@@ -48,10 +62,12 @@ class WordEncoder(dict):
         elif word[-1:] in (".", ",") and word[:-1].isalpha() and first in _LETTER_BEFORE:
             # A mark after letters is a piece of its own; the word itself is often known.
             found = self[unit[:-1]] + self[unit[-1]]
-        elif first == " " and word.isascii() and word.isalpha():
-            # Plain letters are one piece for the merge rules, which saves the
+        elif (first == " " and word.isalpha() and max(word) < _LATIN_END and "İ" not in word
+              and is_normalized("NFC", word)):
+            # Latin letters are one piece for the merge rules, which saves the
             # costly general path.
-            pieces = self.model.tokenize(self.space + (word.lower() if self.folds_case else word))
+            word = word.lower() if self.folds_case else word
+            pieces = self.model.tokenize(self.space + word.translate(self.symbols))
             found = struct.pack(f"<{len(pieces)}I", *[p.id for p in pieces])
         else:
             ids = self.tokenizer.encode(unit, add_special_tokens=False).ids
