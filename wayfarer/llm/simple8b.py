@@ -46,10 +46,12 @@ def encode(values: np.ndarray) -> np.ndarray:
     escaped &= chosen == SINGLE
     place = np.arange(len(starts)) + np.cumsum(escaped)
     words = np.zeros(len(starts) + int(escaped.sum()), np.uint64)
-    for selector in np.unique(chosen):
-        rows, steps = np.flatnonzero(chosen == selector), np.arange(COUNTS[selector])
-        parts = (padded[starts[rows, None] + steps] & LOW_60) << (steps * WIDTHS[selector]).astype(np.uint64)
-        words[place[rows]] = np.bitwise_or.reduce(parts, axis=1) | np.uint64(int(selector) << 60)
+    for selector in np.unique(chosen).tolist():
+        rows, width = np.flatnonzero(chosen == selector), int(WIDTHS[selector])
+        first, packed = starts[rows], np.full(len(rows), selector << 60, np.uint64)
+        for i in range(COUNTS[selector]):
+            packed |= (padded[first + i] & LOW_60) << np.uint64(i * width)
+        words[place[rows]] = packed
     words[place[escaped] - 1] = padded[starts[escaped]] >> np.uint64(60)
     return words
 

@@ -78,7 +78,7 @@ def train(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_C
 
     At most ``texts_per_class`` texts of each class are used, chosen by a hash
     of doc_id, and fitted in one task. Without texts of both classes the model
-    scores every text 0.
+    scores every text practically 0.
     """
     ship_package(docs.sparkSession)
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
