@@ -128,3 +128,16 @@ def test_malformed_messages_go_to_dead_letters(spark):
     reasons = {r.key: r.reason for r in dead.collect()}
     assert reasons == {None: "no_key", 11: "not_json", 12: "not_object", 13: "missing_field",
                        14: "bad_type", 15: "bad_type"}
+
+
+def test_second_input_adds_its_facts_and_archives_keep_microseconds(spark, small):
+    target, archive = fresh() + "/facts", fresh() + "/archive"
+    clean = loading.bc.breadcrumb_clean(spark, small)
+    trips = clean.select("trip_id").distinct()
+    halves = [clean.where("msg_id % 2 = 0"), clean.where("msg_id % 2 = 1")]
+    for half in (*halves, halves[0]):
+        tables = loading.load_facts(half, trips, target)
+    assert spark.read.parquet(tables.facts).count() == clean.where("trip_id IS NOT NULL").count()
+    raw = spark.sql("SELECT 1L AS msg_id, timestamp'2024-03-05 01:02:03.123456' AS publish_ts")
+    loading.archive_raw(raw, archive)
+    assert loading.read_archive(spark, archive, raw.schema).first().publish_ts.microsecond == 123456

@@ -92,3 +92,24 @@ def test_staff_profile(spark, small):
     counts = pdf.city.value_counts()
     top = sorted(c for c, n in counts.items() if n == counts.max())[0]
     assert got["city"].top == top and got["city"].freq == counts.max()
+
+
+def test_rare_outcome_keeps_its_p_value(spark):
+    # One entity of 20 rows with 3 successes among a million rows without.
+    from pyspark.sql import functions as F
+
+    from wayfarer.operators.bias import binomial_bias
+    rows = spark.range(1_000_020).select(F.when(F.col("id") < 20, 1).otherwise(2).alias("g"), (F.col("id") < 3).alias("hit"))
+    share = 3 / 1_000_020
+    want = sum(math.comb(20, i) * share**i * (1 - share) ** (20 - i) for i in range(3, 21))
+    found = {r.g: r.p_value for r in binomial_bias(rows, "g", F.col("hit")).collect()}
+    assert math.isclose(found[1], want, rel_tol=1e-6)
+
+
+def test_null_group_has_statistics_like_any_other(spark):
+    from wayfarer.operators import stats
+    rows = spark.sql("SELECT * FROM VALUES (null, 1.0D), (null, 2.0D), (null, 4.0D), ('a', 1.0D), ('a', 3.0D) AS t(g, v)")
+    assert {r.g: r.q50 for r in stats.describe(rows, "v", "g").collect()} == {None: 2.0, "a": 2.0}
+    assert {r.g for r in stats.box_stats(rows, "v", "g").collect()} == {None, "a"}
+    assert {r.g for r in stats.kde(rows, "v", 5, "g").collect()} == {None, "a"}
+    assert {r.g: r["sum(count)"] for r in stats.histogram(rows, "v", 3, "g").groupBy("g").sum("count").collect()} == {None: 3, "a": 2}

@@ -3,9 +3,9 @@
 ``binomial_bias``: exact two-sided binomial test of each entity's success
 count against the overall success share. The p-value sums P(X = i) over every
 i whose probability is at most P(X = k) * (1 + 1e-7). Terms are generated in
-fixed-size chunks of i that are spread across tasks, and only i within 40
-standard deviations of the mean are visited (probabilities outside underflow
-to 0 in double precision), so a hot entity with a huge n is split across the
+fixed-size chunks of i that are spread across tasks. By Bernstein's inequality
+the terms further than ``reach`` from the mean add up to less than the smallest
+double, so only those nearer are visited, and a hot entity with a huge n is split across the
 cluster instead of enumerated by one task.
 
 ``mean_bias_ttest``: pooled-variance two-sample t-test of each entity against
@@ -26,7 +26,8 @@ from wayfarer.functions.mathx import log_choose
 from wayfarer.session import materialize
 
 CHUNK = 50_000
-SPREAD_SIGMAS = 40.0
+# exp(-TAIL) is below the smallest double.
+TAIL = 746.0
 
 
 def binomial_bias(df: DataFrame, by: str, success: Column, alpha: float = 0.05,
@@ -40,9 +41,9 @@ def binomial_bias(df: DataFrame, by: str, success: Column, alpha: float = 0.05,
     groups = groups.withColumn("_p0", share.scalar())
     p0, n = F.col("_p0"), F.col("n")
     trivial = (p0 <= 0) | (p0 >= 1)
-    sigma = F.sqrt(n * p0 * (1 - p0))
-    lo = F.greatest(F.lit(0), F.floor(n * p0 - SPREAD_SIGMAS * sigma - 1).cast("bigint"))
-    hi = F.least(n, F.ceil(n * p0 + SPREAD_SIGMAS * sigma + 1).cast("bigint"))
+    reach = TAIL / 3 + F.sqrt(F.lit((TAIL / 3) ** 2) + 2 * TAIL * n * p0 * (1 - p0))
+    lo = F.greatest(F.lit(0), F.floor(n * p0 - reach - 1).cast("bigint"))
+    hi = F.least(n, F.ceil(n * p0 + reach + 1).cast("bigint"))
 
     def log_pmf(i: Column) -> Column:
         return log_choose(n, i) + i * F.ln(p0) + (n - i) * F.ln(1 - p0)

@@ -10,6 +10,7 @@ insert-if-absent. Default targets live in a fresh folder under the shared
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from wayfarer.operators import sequence as seq
 from wayfarer.functions import json as js
 from wayfarer.plans import breadcrumbs as bc
-from wayfarer.session import run_folder
+from wayfarer.session import materialize, run_folder
 from wayfarer.sinks import messages
-from wayfarer.sinks.tables import dated_archive, insert_if_absent, replace_partition, write_table
+from wayfarer.sinks.tables import dated_archive, insert_if_absent, read_if_exists, replace_partition, write_table
 from wayfarer.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -67,22 +68,35 @@ def split_by_registry(clean: DataFrame, trips: DataFrame) -> DataFrame:
     return clean.join(known, "trip_id", "left").withColumn("_known", F.coalesce("_known", F.lit(False)))
 
 
-def load_facts(clean: DataFrame, trips: DataFrame, target: str, batch_id: str = "0") -> FactLoad:
+def append_unseen(readings: DataFrame, target: str, batch_id: str) -> None:
+    """Append the readings whose msg_id no other batch of ``target`` holds.
+
+    Loading the same input again adds nothing; naming the same batch again
+    replaces that batch.
+    """
+    batch = readings.withColumn(BATCH, F.lit(batch_id))
+    loaded = read_if_exists(readings.sparkSession, target, batch.schema)
+    if loaded is not None:
+        batch = materialize(batch.join(loaded.where(F.col(BATCH) != batch_id).select("msg_id"), "msg_id", "left_anti")
+                            .select(*batch.columns))
+    replace_partition(batch, target, BATCH)
+
+
+def load_facts(clean: DataFrame, trips: DataFrame, target: str, batch_id: str | None = None) -> FactLoad:
     """Write registered readings to ``<target>/breadcrumb`` and the others to
     ``<target>/orphan_readings``, both under ``load_batch=<batch_id>``.
 
     The cleaning plan runs once: its tagged output is written to a staging
     folder, and both tables are cut from it by partition pruning.
     """
+    batch_id = batch_id or uuid.uuid4().hex
     staging = f"{target}/_staging/{BATCH}={batch_id}"
     tagged = split_by_registry(clean, trips)
     write_table(tagged, staging, mode="overwrite", partition_by=["_known"])
     staged = clean.sparkSession.read.schema(tagged.schema).parquet(staging)
     out = FactLoad(f"{target}/breadcrumb", f"{target}/orphan_readings")
-    facts = staged.filter(F.col("_known")).select(*FACT_COLUMNS, F.lit(batch_id).alias(BATCH))
-    orphans = staged.filter(~F.col("_known")).select(*bc.CLEAN_COLUMNS, F.lit(batch_id).alias(BATCH))
-    replace_partition(facts, out.facts, BATCH)
-    replace_partition(orphans, out.orphans, BATCH)
+    append_unseen(staged.filter(F.col("_known")).select(*FACT_COLUMNS), out.facts, batch_id)
+    append_unseen(staged.filter(~F.col("_known")).select(*bc.CLEAN_COLUMNS), out.orphans, batch_id)
     return out
 
 
@@ -97,7 +111,7 @@ def breadcrumb_archive(spark: SparkSession, root: str, archive: str | None = Non
 
 
 def breadcrumb_fact_load(spark: SparkSession, root: str, target: str | None = None,
-                         batch_id: str = "0") -> DataFrame:
+                         batch_id: str | None = None) -> DataFrame:
     """Load accepted readings of registered trips into the fact table and park
     the rest as orphans; returns the fact table."""
     target = target or run_folder(spark, "breadcrumb_fact_load")
@@ -108,7 +122,7 @@ def breadcrumb_fact_load(spark: SparkSession, root: str, target: str | None = No
 
 
 def fact_dim_load(spark: SparkSession, root: str, target: str | None = None,
-                  batch_id: str = "0") -> DataFrame:
+                  batch_id: str | None = None) -> DataFrame:
     """Insert a trip row (trip_id, vehicle_id from the trip's first accepted
     reading) for every new trip, then append all accepted readings as facts.
     Returns the inserted trip rows; a rerun inserts none and adds no fact."""
@@ -117,6 +131,7 @@ def fact_dim_load(spark: SparkSession, root: str, target: str | None = None,
     registry = read_table(spark, root, "trip_registry").select(*TRIP_COLUMNS)
     # The trip table starts as the registry; "ignore" keeps an existing table.
     write_table(registry, trip_table, mode="ignore")
+    batch_id = batch_id or uuid.uuid4().hex
     staging = f"{target}/_staging/{BATCH}={batch_id}"
     write_table(bc.breadcrumb_clean(spark, root), staging, mode="overwrite")
     clean = spark.read.parquet(staging)
@@ -128,7 +143,7 @@ def fact_dim_load(spark: SparkSession, root: str, target: str | None = None,
         F.lit(None).cast("timestamp").alias("loaded_at"))
     inserted = insert_if_absent(new_trips, trip_table, ["trip_id"], f"{target}/_inserted/{BATCH}={batch_id}")
     log.info("trips inserted: %d", inserted.count())
-    replace_partition(clean.select(*FACT_COLUMNS, F.lit(batch_id).alias(BATCH)), fact_table, BATCH)
+    append_unseen(clean.select(*FACT_COLUMNS), fact_table, batch_id)
     return inserted.select("trip_id", "vehicle_id")
 
 
@@ -138,8 +153,8 @@ def readings_publish(spark: SparkSession, root: str, topic: str | None = None) -
     topic = topic or f"{run_folder(spark, 'readings_publish')}/topic"
     readings = bc.distinct_messages(bc.read_breadcrumbs(spark, root))
     sent = messages.publish(readings, F.col("msg_id"), messages.json_message(bc.READING_COLUMNS), topic)
-    log.info("messages published: %d", sent)
-    return spark.read.schema("key BIGINT, value STRING").json(topic).select(
+    log.info("messages published to %s", sent)
+    return spark.read.schema("key BIGINT, value STRING").json(sent).select(
         F.col("key").alias("msg_id"), F.col("value").alias("message"))
 
 

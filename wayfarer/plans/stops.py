@@ -237,8 +237,8 @@ def stop_events_publish(spark: SparkSession, root: str, topic: str | None = None
     text = F.regexp_replace(text, r'"trip_number":"(-?\d+)"', r'"trip_number":$1')
     keyed = rows.select(F.struct("page_id", "section", "row_no").alias("_k"), text.alias("_m"))
     sent = messages.publish(keyed, F.to_json(F.col("_k")), F.col("_m"), topic)
-    log.info("messages published: %d", sent)
-    back = spark.read.schema("key STRING, value STRING").json(topic)
+    log.info("messages published to %s", sent)
+    back = spark.read.schema("key STRING, value STRING").json(sent)
     k = F.from_json("key", "page_id BIGINT, section INT, row_no INT")
     return back.select(k["page_id"].alias("page_id"), k["section"].alias("section"), k["row_no"].alias("row_no"),
                        F.col("value").alias("message"))

@@ -23,12 +23,11 @@ def json_message(columns: Sequence[str | Column]) -> Column:
     return F.to_json(F.struct(*cols), JSON_OPTIONS)
 
 
-def publish(df: DataFrame, key: Column, value: Column, topic: str, fmt: str = "json") -> int:
-    """Write one record per row to ``topic`` and return how many this call
-    published. Each call writes its own ``publish_id=<id>`` folder, so the
-    count is read back from exactly the files it committed, and readers of
-    the topic folder see every publish as one table."""
+def publish(df: DataFrame, key: Column, value: Column, topic: str, fmt: str = "json") -> str:
+    """Write one record per row to ``topic`` and return the folder that holds what
+    this call published. Readers of the topic folder see every publish."""
     publish_id = uuid.uuid4().hex
     records = df.select(key.alias("key"), value.alias("value"))
-    records.write.mode("append").format(fmt).save(f"{topic}/publish_id={publish_id}")
-    return df.sparkSession.read.schema(records.schema).format(fmt).load(f"{topic}/publish_id={publish_id}").count()
+    folder = f"{topic}/publish_id={publish_id}"
+    records.write.mode("append").format(fmt).save(folder)
+    return folder

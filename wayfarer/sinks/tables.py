@@ -24,6 +24,10 @@ class LoadRefused(RuntimeError):
     """A load was refused as a whole; the target holds nothing from it."""
 
 
+# Times in JSON files keep their microseconds.
+JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: StructType | str | None = None,
                    fmt: str = "parquet") -> DataFrame | None:
     reader = spark.read.format(fmt)
@@ -42,6 +46,8 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | str | No
 def write_table(df: DataFrame, path: str, mode: str = "append", fmt: str = "parquet",
                 partition_by: Sequence[str] = ()) -> None:
     writer = df.write.mode(mode).format(fmt)
+    if fmt == "json":
+        writer = writer.option("timestampFormat", JSON_TIME)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.save(path)
