@@ -144,3 +144,10 @@ def test_null_entity_rows_join_every_rest_group(spark):
     rows = [(1, 1.0), (1, 2.0), (None, 10.0), (None, 11.0), (2, 3.0), (2, 4.0)]
     out = mean_bias_ttest(spark.createDataFrame(rows, "vehicle BIGINT, relpos DOUBLE"), "vehicle", "relpos", 1.0)
     assert sorted(r.vehicle for r in out.collect()) == [1, 2]
+
+
+def test_json_text_must_be_one_value(spark):
+    from wayfarer.functions import json as js
+    texts = ['{"a": 1}', " [1, 2] ", "1 2", '{"a": 1} x', "1, 2", "", "{"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t STRING")
+    assert [r.ok for r in rows.select(js.parse("t").isNotNull().alias("ok")).collect()] == [True, True] + [False] * 5
