@@ -27,13 +27,22 @@ def bounded_lookup(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return df
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, where NULL equals NULL; the keys appear once."""
+    renamed = {k: f"_right_{k}" for k in keys}
+    same = F.lit(True)
+    for k, r in renamed.items():
+        same = same & F.col(k).eqNullSafe(F.col(r))
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
 def with_file_order(df: DataFrame, column: str = "_seq") -> DataFrame:
-    """Number rows in stored order (partition by partition, row by row).
+    """Add each row's place in the stored table: its file's path, then its row in it.
 
     For lookup files the stored row order carries meaning ("the last
-    duplicate wins"); the number is increasing in that order, not dense.
+    duplicate wins"). ``df`` must come straight from a Parquet scan.
     """
-    return df.withColumn(column, F.monotonically_increasing_id())
+    return df.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias(column))
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

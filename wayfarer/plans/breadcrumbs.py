@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from wayfarer.functions.columns import service_timestamp
 from wayfarer.operators import sequence as seq
 from wayfarer.operators.rules import all_present, first_failure, holds, strictly_between
-from wayfarer.operators.relational import BROADCAST_ROWS
+from wayfarer.operators.relational import BROADCAST_ROWS, null_safe_join
 from wayfarer.session import materialize
 from wayfarer.sources.tables import read_table
 
@@ -112,21 +112,22 @@ def score_readings(raw: DataFrame, max_speed: float = 38.0, max_step: int = 1000
     if hot is None:
         return finish(score_trips(readings, rules, max_speed, max_step), keep)
     lookup = F.broadcast(hot) if small else hot
-    normal = readings.join(lookup, TRIP, "left_anti")
-    heavy = readings.join(lookup, TRIP, "left_semi")
+    normal = null_safe_join(readings, lookup, [TRIP], "left_anti")
+    heavy = null_safe_join(readings, lookup, [TRIP], "left_semi")
     return finish(score_trips(normal, rules, max_speed, max_step), keep).unionByName(
         finish(score_segmented(heavy, rules, max_speed, max_step, segments, small), keep))
 
 
 def hot_trips(readings: DataFrame, max_rows: int, key: str = TRIP):
     """(trip ids with more than ``max_rows`` readings, whether that set is
-    small enough to broadcast), or (None, True) when there is none.
+    small enough to broadcast), or (None, True) when there is none. Readings
+    without a trip count as one trip, whose id is NULL.
 
     The per-trip counts are one column combined map-side. At most
     ``BROADCAST_ROWS + 1`` ids come back to the driver; a larger set (only
     possible with a tiny ``max_rows``) is checkpointed and joined normally.
     """
-    counts = readings.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"))
+    counts = readings.groupBy(key).agg(F.count("*").alias("_n"))
     hot = counts.filter(F.col("_n") > max_rows).select(key)
     ids = [r[0] for r in hot.limit(BROADCAST_ROWS + 1).collect()]
     if not ids:
@@ -173,7 +174,7 @@ def score_segmented(heavy: DataFrame, rules, max_speed: float, max_step: int, se
     """
     cuts = [i / segments for i in range(1, segments)]
     bounds = heavy.groupBy(TRIP).agg(F.percentile_approx("act_time", cuts, 10_000).alias("_b"))
-    rows = heavy.join(F.broadcast(bounds) if small else bounds, TRIP)
+    rows = null_safe_join(heavy, F.broadcast(bounds) if small else bounds, [TRIP])
     rows = rows.withColumn("_seg", F.size(F.filter("_b", lambda x: x < F.col("act_time")))).drop("_b")
     rows = with_row_reason(rows, rules)
     survives = F.col("_row_reason").isNull()
@@ -190,7 +191,8 @@ def score_segmented(heavy: DataFrame, rules, max_speed: float, max_step: int, se
     rows = rows.withColumns({
         "_prev_in": seq.previous_where(w, survives, F.struct("act_time", "meters")),
         "_rank_in": F.when(survives, seq.count_through(w, survives)),
-    }).join(summary, [TRIP, "_seg"], "left")
+    })
+    rows = null_safe_join(rows, summary, [TRIP, "_seg"], "left")
     prev = F.coalesce(F.col("_prev_in"), F.col("_prev_seg"))
     step = rows.withColumns({
         "_dt": F.when(survives, F.col("act_time") - prev["act_time"]),
@@ -202,11 +204,11 @@ def score_segmented(heavy: DataFrame, rules, max_speed: float, max_step: int, se
         return F.broadcast(df) if small else df
 
     second = step.filter(F.col("_rank") == 2).select(TRIP, F.col("_own_speed").alias("_second"))
-    step = step.join(per_trip(second), TRIP, "left").withColumn(
+    step = null_safe_join(step, per_trip(second), [TRIP], "left").withColumn(
         "speed", F.when(F.col("_rank") == 1, F.col("_second")).otherwise(F.col("_own_speed")))
     step = step.withColumn("_ok", survives & speed_ok(max_speed))
     first = step.filter(F.col("_ok")).groupBy(TRIP).agg(F.min(F.struct(*ORDER)).alias("_first_ok"))
-    step = step.join(per_trip(first), TRIP, "left")
+    step = null_safe_join(step, per_trip(first), [TRIP], "left")
     first_ok = F.col("_ok") & (F.struct(*ORDER) == F.col("_first_ok"))
     return step.withColumn("outcome", outcome(first_ok, max_speed, max_step))
 
@@ -327,8 +329,8 @@ def zero_filled_speeds(readings: DataFrame, hot_trip_rows: int | None = HOT_TRIP
     if hot is None:
         return zero_filled_trips(readings, keep)
     lookup = F.broadcast(hot) if small else hot
-    return zero_filled_trips(readings.join(lookup, TRIP, "left_anti"), keep).unionByName(
-        zero_filled_segmented(readings.join(lookup, TRIP, "left_semi"), segments, small, keep))
+    return zero_filled_trips(null_safe_join(readings, lookup, [TRIP], "left_anti"), keep).unionByName(
+        zero_filled_segmented(null_safe_join(readings, lookup, [TRIP], "left_semi"), segments, small, keep))
 
 
 def zero_filled_trips(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -344,7 +346,7 @@ def zero_filled_segmented(heavy: DataFrame, segments: int, small: bool,
     row across a boundary and the trip's second row come from summaries."""
     cuts = [i / segments for i in range(1, segments)]
     bounds = heavy.groupBy(TRIP).agg(F.percentile_approx("act_time", cuts, 10_000).alias("_b"))
-    rows = heavy.join(F.broadcast(bounds) if small else bounds, TRIP)
+    rows = null_safe_join(heavy, F.broadcast(bounds) if small else bounds, [TRIP])
     seg = F.when(F.col("act_time").isNull(), F.lit(segments)).otherwise(
         F.size(F.filter("_b", lambda x: x < F.col("act_time"))))
     rows = rows.withColumn("_seg", seg).drop("_b")
@@ -361,7 +363,8 @@ def zero_filled_segmented(heavy: DataFrame, segments: int, small: bool,
     rows = without_copies(rows, w).withColumns({
         "_prev_in": F.lag(F.struct("act_time", "meters")).over(w),
         "_rank_in": F.row_number().over(w),
-    }).join(summary, [TRIP, "_seg"], "left")
+    })
+    rows = null_safe_join(rows, summary, [TRIP, "_seg"], "left")
     prev = F.coalesce(F.col("_prev_in"), F.col("_prev_seg"))
     dt = F.col("act_time") - prev["act_time"]
     dx = F.col("meters") - prev["meters"]
@@ -370,7 +373,7 @@ def zero_filled_segmented(heavy: DataFrame, segments: int, small: bool,
         "_rank": F.coalesce(F.col("_before"), F.lit(0)) + F.col("_rank_in"),
     })
     second = step.filter(F.col("_rank") == 2).select(TRIP, F.col("_raw").alias("_second"))
-    step = step.join(F.broadcast(second) if small else second, TRIP, "left")
+    step = null_safe_join(step, F.broadcast(second) if small else second, [TRIP], "left")
     speed = F.when(F.col("_rank") == 1, F.coalesce(F.col("_second"), F.lit(0.0))).otherwise(F.col("_raw"))
     return step.select("msg_id", F.col(TRIP).alias("trip_id"), speed.alias("speed"), *keep)
 
@@ -449,7 +452,8 @@ def orphan_readings(spark: SparkSession, root: str) -> DataFrame:
 GAP_ORDER = ["act_time", "msg_id"]
 
 
-def trip_gaps(rows: DataFrame, hot_trip_rows: int | None = HOT_TRIP_ROWS, segments: int = SEGMENTS) -> DataFrame:
+def trip_gaps(rows: DataFrame, hot_trip_rows: int | None = HOT_TRIP_ROWS, segments: int = SEGMENTS,
+              counted: DataFrame | None = None) -> DataFrame:
     """(trip_id, vehicle_id, readings, max_gap_s, max_jump_m) per trip of
     ``rows`` (trip_id, msg_id, vehicle_id, act_time, meters): the vehicle of
     the trip's first row and the largest clock and odometer differences
@@ -458,14 +462,16 @@ def trip_gaps(rows: DataFrame, hot_trip_rows: int | None = HOT_TRIP_ROWS, segmen
 
     One window per trip feeds an aggregation on the same key, so the plan has
     a single exchange. Trips with more than ``hot_trip_rows`` rows are cut
-    into act_time segments (see ``trip_gaps_segmented``).
+    into act_time segments (see ``trip_gaps_segmented``). ``counted`` may name
+    a cheaper table with at least these rows' trip ids to find such trips in.
     """
-    hot, small = hot_trips(rows, hot_trip_rows, "trip_id") if hot_trip_rows is not None else (None, True)
+    counted = rows if counted is None else counted
+    hot, small = hot_trips(counted, hot_trip_rows, "trip_id") if hot_trip_rows is not None else (None, True)
     if hot is None:
         return trip_gaps_plain(rows)
     lookup = F.broadcast(hot) if small else hot
-    return trip_gaps_plain(rows.join(lookup, "trip_id", "left_anti")).unionByName(
-        trip_gaps_segmented(rows.join(lookup, "trip_id", "left_semi"), segments, small))
+    return trip_gaps_plain(null_safe_join(rows, lookup, ["trip_id"], "left_anti")).unionByName(
+        trip_gaps_segmented(null_safe_join(rows, lookup, ["trip_id"], "left_semi"), segments, small))
 
 
 def _steps(rows: DataFrame, w) -> DataFrame:
@@ -488,7 +494,7 @@ def trip_gaps_segmented(heavy: DataFrame, segments: int, small: bool) -> DataFra
     next segment's first, taken from one summary row per segment."""
     cuts = [i / segments for i in range(1, segments)]
     bounds = heavy.groupBy("trip_id").agg(F.percentile_approx("act_time", cuts, 10_000).alias("_b"))
-    rows = heavy.join(F.broadcast(bounds) if small else bounds, "trip_id")
+    rows = null_safe_join(heavy, F.broadcast(bounds) if small else bounds, ["trip_id"])
     rows = rows.withColumn("_seg", F.size(F.filter("_b", lambda x: x < F.col("act_time")))).drop("_b")
     steps = _steps(rows, seq.ordered(["trip_id", "_seg"], GAP_ORDER))
     order = F.struct(*GAP_ORDER)
@@ -510,10 +516,11 @@ def trip_gap_report(spark: SparkSession, root: str) -> DataFrame:
     """Per trip, the largest clock gap (seconds) and odometer jump (meters)
     between consecutive accepted readings: the figures to look at when
     tuning the cleaning job's step and speed limits."""
-    scored = score_readings(read_breadcrumbs(spark, root), keep=("act_time", "meters"))
+    raw = read_breadcrumbs(spark, root)
+    scored = score_readings(raw, keep=("act_time", "meters"))
     rows = scored.filter(F.col("outcome") == "accepted").select("trip_id", "msg_id", "vehicle_id",
                                                                "act_time", "meters")
-    return trip_gaps(rows)
+    return trip_gaps(rows, counted=raw.select(F.col(TRIP).alias("trip_id")))
 
 
 # Checking SQL (DuckDB dialect) stating what the cleaning run computes: every

@@ -1,10 +1,11 @@
-"""Census tract bulk load: text file to a typed table, all or nothing."""
+"""Census tables: the all-or-nothing bulk load of the tract file, and county
+rows rolled up from tracts where the county table has gaps."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.session import run_folder
@@ -61,3 +62,48 @@ def census_bulk_load(spark: SparkSession, root: str, target: str | None = None)
     target = target or f"{run_folder(spark, 'census_bulk_load')}/censusdata"
     log.info("census rows loaded: %d", load_census(spark, root, target))
     return spark.read.parquet(target)
+
+
+# Checking SQL: the completed county table.
+COMPLETE_COUNTIES_SQL = """
+WITH t AS (
+  SELECT state, county, TRY_CAST(total_pop AS BIGINT) p, TRY_CAST(men AS BIGINT) men, TRY_CAST(women AS BIGINT) women,
+         TRY_CAST(income_per_cap AS DOUBLE) i, TRY_CAST(poverty AS DOUBLE) v, TRY_CAST(unemployment AS DOUBLE) u
+  FROM census_tracts
+)
+SELECT state, county, total_pop, men, women, income_per_cap, poverty, unemployment, false FROM county_census
+UNION ALL
+SELECT state, county, sum(p)::BIGINT, sum(men)::BIGINT, sum(women)::BIGINT,
+       sum(i * p) FILTER (p > 0) / sum(p) FILTER (p > 0 AND i IS NOT NULL),
+       sum(v * p) FILTER (p > 0) / sum(p) FILTER (p > 0 AND v IS NOT NULL),
+       sum(u * p) FILTER (p > 0) / sum(p) FILTER (p > 0 AND u IS NOT NULL), true
+FROM t WHERE (state, county) NOT IN (SELECT (state, county) FROM county_census)
+GROUP BY state, county
+"""
+
+
+def number(text: str) -> Column:
+    """Text as a number; NULL when it is empty or anything else (NaN included)."""
+    return F.when(F.col(text).try_cast("decimal(38,10)").isNotNull(), F.col(text).try_cast("double"))
+
+
+def counties_from_tracts(tracts: DataFrame) -> DataFrame:
+    """County totals of the tracts, and means weighted by tract population."""
+    counts, means = ["total_pop", "men", "women"], ["income_per_cap", "poverty", "unemployment"]
+    typed = tracts.select("state", "county", *[number(c).alias(c) for c in counts + means])
+
+    def weighted_mean(measure: str) -> Column:
+        weight = F.when(F.col(measure).isNotNull() & (F.col("total_pop") > 0), F.col("total_pop"))
+        return F.try_divide(F.sum(F.col(measure) * weight), F.sum(weight)).alias(measure)
+
+    return typed.groupBy("state", "county").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts],
+                                                *[weighted_mean(c) for c in means])
+
+
+def county_census_complete(spark: SparkSession, root: str) -> DataFrame:
+    """The county table unchanged, plus a row from the tracts for every county it lacks."""
+    tracts = counties_from_tracts(read_table(spark, root, "census_tracts"))
+    counties = read_table(spark, root, "county_census").select(*tracts.columns)
+    lacking = tracts.join(counties, ["state", "county"], "left_anti")
+    return counties.withColumn("from_tracts", F.lit(False)).unionByName(
+        lacking.withColumn("from_tracts", F.lit(True)))

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.columns import age_years, parse_iso_date
 from wayfarer.operators import stats
+from wayfarer.operators.hierarchy import levels
 from wayfarer.operators.rules import violation_counts
+from wayfarer.session import materialize
+from wayfarer.sinks.tables import write_table
+from wayfarer.sources.files import csv_scan
 from wayfarer.sources.tables import read_table
 
 STAFF_COLUMNS = ["eid", "name", "birth_date", "hire_date", "reports_to", "city", "salary"]
@@ -67,12 +71,43 @@ def staff_audit(staff: DataFrame, lo: int = 2016, hi: int = 2025) -> DataFrame:
     return violation_counts(flagged, rules)
 
 
+def load_staff_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Load a folder of headed staff CSV files into the typed table
+    ``<target>/staff`` and return it.
+
+    Records whose birth or hire date is not a real ``yyyy-MM-dd`` date, or
+    whose numbers do not parse, go whole and as text to ``<target>/quarantine``.
+    Empty fields are NULL; other text is kept exactly, line breaks included.
+    """
+    text = csv_scan(spark, folder, schema=", ".join(f"{c} STRING" for c in STAFF_COLUMNS), multi_line=True)
+    kinds = {"eid": "bigint", "birth_date": "date", "hire_date": "date", "reports_to": "bigint", "salary": "double"}
+    ok = F.lit(True)
+    for c, kind in kinds.items():
+        parsed = F.col(c).try_cast(kind).isNotNull()
+        if kind == "date":
+            ok = ok & F.coalesce(parsed & F.col(c).rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.lit(False))
+        else:
+            ok = ok & (parsed | F.col(c).isNull())
+    records = materialize(text.withColumn("_ok", ok))
+    write_table(records.where("NOT _ok").drop("_ok"), f"{target}/quarantine", mode="overwrite")
+    typed = [F.col(c).try_cast(kinds[c]).alias(c) if c in kinds else F.col(c) for c in STAFF_COLUMNS]
+    write_table(records.where("_ok").select(*typed), f"{target}/staff", mode="overwrite")
+    return spark.read.parquet(f"{target}/staff")
+
+
 # Jobs of (spark, root) ---------------------------------------------------------------------------
 
 def staff_audit_report(spark: SparkSession, root: str) -> DataFrame:
     return staff_audit(read_staff(spark, root))
 
 
+def staff_org_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Level, top manager and team size of everyone; NULLs where reporting
+    lines run in circles."""
+    return levels(read_staff(spark, root), "eid", "reports_to").select(
+        "eid", "level", F.col("top").alias("top_eid"), F.col("below").alias("team"))
+
+
 def staff_missing_names(spark: SparkSession, root: str) -> DataFrame:
     return read_staff(spark, root).filter(F.col("name").isNull())
 

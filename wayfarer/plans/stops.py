@@ -107,7 +107,7 @@ def section_rows(pages: DataFrame) -> DataFrame:
                                F.posexplode(F.when(F.col("service_date").isNotNull(), sections)).alias("_s", "_sec"))
     per_section = per_section.select(
         "page_id", "fetched_at", "service_date", (F.col("_s") + 1).cast("int").alias("section"),
-        F.col("_sec.trip").cast("bigint").alias("trip_number"), F.col("_sec.table").alias("_table"),
+        F.col("_sec.trip").try_cast("bigint").alias("trip_number"), F.col("_sec.table").alias("_table"),
         html.header_names(F.col("_sec.table")).alias("names"))
     rows = per_section.select(
         "page_id", "fetched_at", "service_date", "section", "trip_number", "names",
@@ -137,7 +137,7 @@ def positional_rows(pages: DataFrame) -> DataFrame:
         F.when(F.col("service_date").isNotNull() & (n > 0), matching)).alias("_p"))
     rows = per_pair.select(
         "page_id", "service_date", F.col("_p.section").alias("section"),
-        F.col("_p.trip").cast("bigint").alias("trip_id"),
+        F.col("_p.trip").try_cast("bigint").alias("trip_id"),
         F.explode(kept_rows(F.col("_p.table"), F.lit(None),
                             lambda c, _: F.size(c) >= MIN_POSITIONAL_CELLS)).alias("_row"))
     cell = {k: F.get(F.col("_row.cells"), i) for k, i in POSITIONS.items()}
@@ -221,11 +221,11 @@ def stop_positional_tables(spark: SparkSession, root: str) -> DataFrame:
     return positional_rows(read_pages(spark, root))
 
 
-def stop_events_publish(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
-    """One JSON message per kept section row: header names to cell texts
-    (later duplicates win), plus trip_number and service_date."""
-    topic = topic or f"{run_folder(spark, 'stop_events_publish')}/topic"
-    rows = section_rows(read_pages(spark, root))
+def publish_stop_events(pages: DataFrame, topic: str) -> DataFrame:
+    """Publish one JSON message per kept section row: header names to cell
+    texts (later duplicates win), plus trip_number and service_date. Returns
+    the messages with the rows they came from."""
+    rows = section_rows(pages)
     names = F.array_except(F.col("names"), F.array(F.lit("trip_number"), F.lit("service_date")))
     cells = F.transform(names, lambda n: F.get(
         F.col("cells"), (F.size(F.col("names")) - F.array_position(F.reverse(F.col("names")), n)).cast("int")))
@@ -238,12 +238,17 @@ def stop_events_publish(spark: SparkSession, root: str, topic: str | None = None
     keyed = rows.select(F.struct("page_id", "section", "row_no").alias("_k"), text.alias("_m"))
     sent = messages.publish(keyed, F.to_json(F.col("_k")), F.col("_m"), topic)
     log.info("messages published to %s", sent)
-    back = spark.read.schema("key STRING, value STRING").json(sent)
+    back = pages.sparkSession.read.schema("key STRING, value STRING").json(sent)
     k = F.from_json("key", "page_id BIGINT, section INT, row_no INT")
     return back.select(k["page_id"].alias("page_id"), k["section"].alias("section"), k["row_no"].alias("row_no"),
                        F.col("value").alias("message"))
 
 
+def stop_events_publish(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
+    topic = topic or f"{run_folder(spark, 'stop_events_publish')}/topic"
+    return publish_stop_events(read_pages(spark, root), topic)
+
+
 def _boarding_measures() -> list[Column]:
     return [F.count("*").alias("events"), F.count_if(F.col("ons") >= 1).alias("boardings")]
 

@@ -8,10 +8,13 @@
 - ``dated_archive``: write records partitioned by a date column with dynamic
   partition overwrite, so rerunning a date replaces only that date.
 - ``replace_partition``: idempotent fact loading keyed by a batch id.
+- ``write_snapshot``: replace a whole table by adding a new version of it, so
+  that a writer which stops halfway leaves the previous version readable.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -104,3 +107,21 @@ def replace_partition(df: DataFrame, root: str, batch_col: str, fmt: str = "parq
     partition overwrite, so replaying a batch rewrites it instead of adding
     to it."""
     write_table(df, root, mode="overwrite", fmt=fmt, partition_by=[batch_col])
+
+
+def latest_version(spark: SparkSession, table: str) -> int:
+    """Number of the newest snapshot of ``table``; 0 when there is none."""
+    stored = read_if_exists(spark, table)
+    versions = [] if stored is None else re.findall(r"/version=(\d+)/", "\n".join(stored.inputFiles()))
+    return max(map(int, versions), default=0)
+
+
+def read_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
+    version = latest_version(spark, table)
+    return spark.read.parquet(f"{table}/version={version}") if version else None
+
+
+def write_snapshot(df: DataFrame, table: str) -> None:
+    """Store ``df`` as the table's next version. Assumes a single writer."""
+    version = latest_version(df.sparkSession, table) + 1
+    write_table(df, f"{table}/version={version}", mode="overwrite")
