@@ -22,6 +22,7 @@ from wayfarer.plans import breadcrumbs as bc
 from wayfarer.session import materialize, run_folder
 from wayfarer.sinks import messages
 from wayfarer.sinks.tables import dated_archive, insert_if_absent, read_if_exists, replace_partition, write_table
+from wayfarer.sources.files import record_array_scan
 from wayfarer.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,9 @@ log = logging.getLogger(__name__)
 FACT_COLUMNS = ["msg_id", "tstamp", "latitude", "longitude", "speed", "trip_id"]
 TRIP_COLUMNS = ["trip_id", "route_id", "vehicle_id", "service_key", "direction", "loaded_at"]
 BATCH = "load_batch"
+ARCHIVE_SCHEMA = ("msg_id BIGINT, publish_ts TIMESTAMP, event_no_trip BIGINT, event_no_stop BIGINT, opd_date STRING, "
+                  "vehicle_id BIGINT, meters BIGINT, act_time BIGINT, gps_longitude DOUBLE, gps_latitude DOUBLE, "
+                  "gps_satellites INT, gps_hdop DOUBLE")
 
 
 def utc_date(ts) -> F.Column:
@@ -53,6 +57,23 @@ def archive_summary(archived: DataFrame) -> DataFrame:
                                                F.count_distinct("msg_id").alias("distinct_messages"))
 
 
+def replay_archive(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Rebuild the fact table ``<target>/breadcrumb`` from archived readings
+    alone, and return it.
+
+    ``folder`` holds files with one JSON array of raw messages each. Complete
+    records of a file that was cut off count; a file that holds no array is
+    named in ``<target>/unreadable`` and in the log. One trip's readings may
+    lie in several files, so all records are cleaned together.
+    """
+    records, unreadable = record_array_scan(spark, folder, ARCHIVE_SCHEMA)
+    write_table(unreadable, f"{target}/unreadable", mode="overwrite")
+    for row in spark.read.parquet(f"{target}/unreadable").toLocalIterator():
+        log.warning("unreadable archive file: %s", row.file)
+    write_table(bc.clean_breadcrumbs(materialize(records.drop("file"))), f"{target}/breadcrumb", mode="overwrite")
+    return spark.read.parquet(f"{target}/breadcrumb")
+
+
 # Facts and orphans -----------------------------------------------------------------------------
 
 @dataclass
@@ -151,11 +172,15 @@ def readings_publish(spark: SparkSession, root: str, topic: str | None = None) -
     """Publish each distinct reading as one JSON message keyed by msg_id;
     returns (msg_id, message) as published."""
     topic = topic or f"{run_folder(spark, 'readings_publish')}/topic"
+    return published_readings(spark, root, topic).select(F.col("key").alias("msg_id"), F.col("value").alias("message"))
+
+
+def published_readings(spark: SparkSession, root: str, topic: str) -> DataFrame:
+    """Publish the distinct readings; the (key, value) records of this publish alone."""
     readings = bc.distinct_messages(bc.read_breadcrumbs(spark, root))
     sent = messages.publish(readings, F.col("msg_id"), messages.json_message(bc.READING_COLUMNS), topic)
     log.info("messages published to %s", sent)
-    return spark.read.schema("key BIGINT, value STRING").json(sent).select(
-        F.col("key").alias("msg_id"), F.col("value").alias("message"))
+    return spark.read.schema("key BIGINT, value STRING").json(sent)
 
 
 # Checking SQL: every distinct reading, as a subscriber should decode it.
@@ -217,9 +242,7 @@ def readings_decode(spark: SparkSession, root: str, topic: str | None = None,
     base = run_folder(spark, "readings_decode")
     topic = topic or f"{base}/topic"
     dead_letter = dead_letter or f"{base}/dead_letter"
-    readings_publish(spark, root, topic)
-    records = spark.read.schema("key BIGINT, value STRING").json(topic)
-    readings, dead = decode_readings(records)
+    readings, dead = decode_readings(published_readings(spark, root, topic))
     dead.write.mode("overwrite").parquet(dead_letter)
     log.info("dead letters: %d", spark.read.parquet(dead_letter).count())
     return readings

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions import json as js
@@ -91,6 +91,27 @@ def fetch_error_log(spark: SparkSession, root: str, target: str | None = None) -
         "request_id", "request_key", "fetch_date", "status", "reason")
 
 
+def failure_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which keys keep failing, for how many days running and why.
+
+    ``folder`` holds text logs as ``fetch_date=<date>/*`` with one line
+    ``KEY - REASON`` per failure; a line is split at its first `` - ``.
+    """
+    at = F.instr("value", " - ")
+    lines = spark.read.schema("value STRING, fetch_date DATE").text(folder).where(at > 0).select(
+        F.left("value", at - 1).alias("vehicle_key"), F.expr("substring(value, instr(value, ' - ') + 3)").alias("reason"), "fetch_date")
+    daily = lines.groupBy("vehicle_key", "fetch_date").agg(F.count("*").alias("_n"), F.collect_set("reason").alias("_why"))
+    # Successive days share the difference between the date and its rank.
+    rank = F.row_number().over(Window.partitionBy("vehicle_key").orderBy("fetch_date"))
+    runs = daily.withColumn("_run", F.date_sub("fetch_date", rank)).groupBy("vehicle_key", "_run").agg(
+        F.sum("_n").alias("_n"), F.count("*").alias("_days"), F.max("fetch_date").alias("_last"),
+        F.array_distinct(F.flatten(F.collect_list("_why"))).alias("_why"))
+    return runs.groupBy("vehicle_key").agg(
+        F.sum("_n").alias("failures"), F.sum("_days").alias("failed_days"), F.max("_days").alias("longest_run"),
+        F.max("_last").alias("last_day"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_why")))).alias("reasons"))
+
+
 # Other payloads --------------------------------------------------------------------------------
 
 def cod_ok(v: Column) -> Column:

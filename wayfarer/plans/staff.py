@@ -80,6 +80,7 @@ def load_staff_files(spark: SparkSession, folder: str, target: str) -> DataFrame
     Empty fields are NULL; other text is kept exactly, line breaks included.
     """
     text = csv_scan(spark, folder, schema=", ".join(f"{c} STRING" for c in STAFF_COLUMNS), multi_line=True)
+    text = text.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in STAFF_COLUMNS])
     kinds = {"eid": "bigint", "birth_date": "date", "hire_date": "date", "reports_to": "bigint", "salary": "double"}
     ok = F.lit(True)
     for c, kind in kinds.items():

@@ -25,9 +25,9 @@ from wayfarer.functions import html
 from wayfarer.functions.columns import decode, has_text, strict_int
 from wayfarer.operators.bias import binomial_bias, mean_bias_ttest
 from wayfarer.operators.rules import first_failure
-from wayfarer.session import run_folder
+from wayfarer.session import materialize, run_folder
 from wayfarer.sinks import messages
-from wayfarer.sinks.tables import insert_if_absent, write_table
+from wayfarer.sinks.tables import dated_archive, insert_if_absent, write_table
 from wayfarer.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -244,6 +244,35 @@ def publish_stop_events(pages: DataFrame, topic: str) -> DataFrame:
                        F.col("value").alias("message"))
 
 
+def page_requests(vehicle_keys: DataFrame, days: DataFrame) -> DataFrame:
+    """One (vehicle_key, fetch_date) request per distinct key and day. The
+    days are calendar dates, so their list is short."""
+    dates = [r[0] for r in days.distinct().collect() if r[0] is not None]
+    listed = F.array(*map(F.lit, sorted(dates))).cast("array<date>")
+    return vehicle_keys.where("vehicle_key IS NOT NULL").distinct().select("vehicle_key", F.explode(listed).alias("fetch_date"))
+
+
+def load_fetched_pages(answers: DataFrame, target: str) -> DataFrame:
+    """Publish the stop events of fetched pages to ``<target>/topic`` and log
+    failed requests to ``<target>/errors``; returns pages and events per request.
+
+    ``answers`` holds vehicle_key, fetch_date, status, error and, one row per
+    page received, page_id, fetched_at and html (all NULL where none came).
+    """
+    request = ["vehicle_key", "fetch_date"]
+    answers = materialize(answers)
+    failed = answers.where("status IS NULL OR status <> 200").select(*request, "status", F.col("error").alias("reason"))
+    dated_archive(failed, f"{target}/errors", "fetch_date")
+    received = answers.where("status = 200 AND page_id IS NOT NULL")
+    published = publish_stop_events(spread(received), f"{target}/topic").groupBy("page_id").agg(
+        F.count("*").alias("_events"))
+    events = published.join(received.select("page_id", *request).distinct(), "page_id").groupBy(*request).agg(
+        F.sum("_events").alias("events"))
+    log.info("failed requests: %d", failed.count())
+    return answers.groupBy(*request).agg(F.max("status").alias("status"), F.count("page_id").alias("pages")).join(
+        events, request, "left").select(*request, "status", "pages", F.coalesce("events", F.lit(0)).alias("events"))
+
+
 def stop_events_publish(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
     topic = topic or f"{run_folder(spark, 'stop_events_publish')}/topic"
     return publish_stop_events(read_pages(spark, root), topic)

@@ -4,18 +4,17 @@
 transport for each key inside ``mapInPandas``: the only place where the
 package talks to the outside world. A failing key yields a row with its
 status (or none) and the error text; it never stops the other keys. The
-transport is injected, so tests and replays need no network. Write the
+transport is injected, so tests need no network; ``replay`` answers requests
+from stored responses with a join. Write the
 result once (for example with ``wayfarer.sinks.tables.dated_archive``)
 before using it twice, so that no key is fetched again on recomputation.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -44,47 +43,44 @@ class HttpTransport:
             return None, None, f"{type(exc).__name__}: {exc}"
 
 
-class FolderTransport:
-    """Serves stored responses from a shared folder laid out as
-    ``<root>/key=<key>/*.json`` records of ``{status, body, error}``; a key
-    without a folder answers 404."""
-
-    def __init__(self, root: str):
-        self.root = root[len("file:"):] if root.startswith("file:") else root
-
-    def __call__(self, url: str) -> tuple:
-        key = url.rsplit("/", 1)[-1]
-        folder = os.path.join(self.root, f"key={key}")
-        if not os.path.isdir(folder):
-            return 404, None, "not found"
-        for name in sorted(os.listdir(folder)):
-            if name.endswith(".json"):
-                with open(os.path.join(folder, name), encoding="utf-8") as fh:
-                    line = fh.readline()
-                if line:
-                    rec = json.loads(line)
-                    return rec.get("status"), rec.get("body"), rec.get("error")
-        return 404, None, "not found"
-
-
 def clean_key(column: str) -> F.Column:
     """Key text without surrounding spaces, tabs or line breaks."""
     return F.regexp_replace(F.col(column), r"^\s+|\s+$", "")
 
 
-def fetch_by_key(keys: DataFrame, key_col: str, url_template: str, transport: Transport,
-                 partitions: int = 8) -> DataFrame:
-    """One request per distinct key; ``url_template`` holds ``{key}``."""
-    ship_package(keys.sparkSession)
+def requests(keys: DataFrame, key_col: str, url_template: str) -> DataFrame:
+    """One (key, url) row per distinct key that is not blank; ``url_template`` holds ``{key}``."""
+    before, after = url_template.split("{key}")
     distinct = keys.select(clean_key(key_col).alias("key")).filter(F.col("key") != "").distinct()
+    return distinct.withColumn("url", F.concat(F.lit(before), "key", F.lit(after)))
+
+
+def fetch_by_key(keys: DataFrame, key_col: str, url_template: str, transport: Transport,
+                 partitions: int | None = None) -> DataFrame:
+    """Send one request per distinct key from ``partitions`` tasks (by default
+    one per core of the cluster)."""
+    spark = keys.sparkSession
+    ship_package(spark)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for key in batch["key"]:
-                url = url_template.format(key=key)
-                status, body, error = transport(url)
-                out.append((key, url, status, body, error))
+            out = [(key, url, *transport(url)) for key, url in zip(batch["key"], batch["url"])]
             yield pd.DataFrame(out, columns=["key", "url", "status", "body", "error"]).astype({"status": "Int64"})
 
-    return distinct.repartition(partitions, "key").mapInPandas(fetch, RESPONSE_SCHEMA)
+    tasks = partitions or spark.sparkContext.defaultParallelism
+    return requests(keys, key_col, url_template).repartition(tasks, "key").mapInPandas(fetch, RESPONSE_SCHEMA)
+
+
+def replay(asked: DataFrame, stored: DataFrame, on: Sequence[str] = ("key",)) -> DataFrame:
+    """Answer the requests from a table of stored responses instead of the web.
+
+    ``stored`` holds the ``on`` columns, ``status``, ``error`` and whatever
+    was received; several rows for one request all come back. A request
+    without any gets status 404.
+    """
+    answered = asked.join(stored.withColumn("_stored", F.lit(True)), list(on), "left")
+    missing = F.col("_stored").isNull()
+    return answered.withColumns({
+        "status": F.when(missing, F.lit(404)).otherwise(F.col("status")),
+        "error": F.when(missing, F.lit("not found")).otherwise(F.col("error")),
+    }).drop("_stored")
