@@ -18,6 +18,8 @@ CACHED_WORDS = 1_000_000
 # line feeds, are cut by the slower pattern below.
 _UNUSUAL = ["  ", " \n", "\n ", "\n\n", "\0", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 _LETTER_BEFORE = frozenset(" " + string.ascii_letters)
+# An apostrophe may begin a piece with letters in it.
+_MARKS = string.punctuation.replace("'", "")
 _LATIN_END = "\u0250"
 _UNIT_START = re.compile(r"(?<=\S)(?=[ \n])")
 
@@ -59,16 +61,18 @@ class WordEncoder(dict):
         first, word = unit[:1], unit[1:]
         if first == "\n" and word and not word[0].isspace():
             found = self[first] + self[word]
-        elif word[-1:] in (".", ",") and word[:-1].isalpha() and first in _LETTER_BEFORE:
-            # A mark after letters is a piece of its own; the word itself is often known.
-            found = self[unit[:-1]] + self[unit[-1]]
+        elif (letters := word.rstrip(_MARKS)) != word and letters.isalpha() and first in _LETTER_BEFORE:
+            # Marks after letters are a piece of their own; the word itself is often known.
+            found = self[first + letters] + self[word[len(letters):]]
         elif (first == " " and word.isalpha() and max(word) < _LATIN_END and "İ" not in word
               and is_normalized("NFC", word)):
             # Latin letters are one piece for the merge rules, which saves the
             # costly general path.
-            word = word.lower() if self.folds_case else word
-            pieces = self.model.tokenize(self.space + word.translate(self.symbols))
-            found = struct.pack(f"<{len(pieces)}I", *[p.id for p in pieces])
+            if self.folds_case and word != (lower := word.lower()):
+                found = self[first + lower]
+            else:
+                pieces = self.model.tokenize(self.space + word.translate(self.symbols))
+                found = struct.pack(f"<{len(pieces)}I", *[p.id for p in pieces])
         else:
             ids = self.tokenizer.encode(unit, add_special_tokens=False).ids
             found = struct.pack(f"<{len(ids)}I", *ids)
