@@ -91,8 +91,7 @@ def test_trip_details_fill_only_missing_values_and_only_once(spark, odd):
         assert (r.vehicle_id, r.loaded_at) == (old.vehicle_id, old.loaded_at)
     again = trips.trip_details_fill(spark, odd, target)
     assert again.where("filled").count() == 0
-    assert sorted(r[:5] for r in map(tuple, again.collect())) == sorted(tuple(r)[:5] for r in rows) or \
-        {tuple(r)[:5] for r in again.collect()} == {tuple(r)[:5] for r in rows}
+    assert {tuple(r)[:5] for r in again.collect()} == {tuple(r)[:5] for r in rows}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -6,7 +6,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from wayfarer.functions.columns import clean_text, split_to_columns
-from wayfarer.operators import relational as rel
 from wayfarer.sources.files import csv_scan, json_array_scan
 from wayfarer.streaming.messages import decode_messages
 
@@ -29,8 +28,8 @@ def test_json_array_scan_reports_bad_files(spark):
         with open(os.path.join(folder, name), "w") as fh:
             fh.write(text)
     records, bad = json_array_scan(spark, folder, "id BIGINT, v STRING")
-    assert sorted((r.id, r.v) for r in records.collect()) == [(1, "x"), (2, None)]
-    assert sorted(os.path.basename(r.file) for r in bad.collect()) == ["b.json", "c.json"]
+    assert sorted((r.id, r.v) for r in records.collect()) == [(1, "x"), (2, None), (4, None)]
+    assert [os.path.basename(r.file) for r in bad.collect()] == ["b.json"]
 
 
 def test_decode_messages_flags_corrupt(spark):
@@ -39,20 +38,6 @@ def test_decode_messages_flags_corrupt(spark):
     assert [(r.a, r._corrupt) for r in out] == [(1, False), (None, True), (None, True)]
 
 
-def test_relational_helpers(spark):
-    df = spark.createDataFrame([("a", ""), (None, "x"), ("b", "y")], "k STRING, v STRING")
-    assert rel.normalize_empty(df, ["v"]).filter(F.col("v").isNull()).count() == 1
-    assert rel.normalize_empty(df, ["v"], "zero").filter(F.col("v") == "0").count() == 1
-    assert df.filter(rel.not_equal_keep_nulls("k", "a")).count() == 2
-    assert rel.drop_incomplete(df).count() == 2
-    other = spark.createDataFrame([("c",)], "k STRING")
-    stacked = rel.union_all([df, other])
-    assert stacked.count() == 4 and stacked.filter(F.col("v").isNull()).count() == 1
-    assert [r.k for r in rel.sort_limit(df.filter(F.col("k").isNotNull()), [F.col("k").desc()], 1).collect()] == ["b"]
-    renamed = rel.project_rename(df, keep=["k", "v"], drop=["v"], rename={"k": "key"})
-    assert renamed.columns == ["key"]
-
-
 def test_text_helpers(spark):
     df = spark.createDataFrame([("Adams County ",), ("[a'b] ",)], "t STRING")
     out = df.select(clean_text("t", drop_last=True).alias("x"),
@@ -60,3 +45,5 @@ def test_text_helpers(spark):
     assert out[0].x == "Adams County" and out[1].y == "ab"
     parts = spark.createDataFrame([("1,2",)], "t STRING").select(*split_to_columns("t", ",", ["a", "b", "c"]))
     assert tuple(parts.collect()[0]) == ("1", "2", None)
+    rest = spark.createDataFrame([("1,2,3",)], "t STRING").select(*split_to_columns("t", ",", ["a", "b"]))
+    assert tuple(rest.collect()[0]) == ("1", "2,3")

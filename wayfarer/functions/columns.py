@@ -134,6 +134,7 @@ def clean_text(text: str | Column, drop_last: bool = False, strip: str | None =
 
 
 def split_to_columns(text: str | Column, sep: str, names: Sequence[str]) -> list[Column]:
-    """Split delimited text into named columns; short rows give NULLs."""
-    parts = F.split(col_(text), sep)
+    """Split text at the pattern ``sep`` into named columns. Short rows give
+    NULLs; the last column keeps any further separators."""
+    parts = F.split(col_(text), sep, len(names))
     return [F.get(parts, i).alias(n) for i, n in enumerate(names)]

@@ -51,49 +51,3 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     others = [c for c in df.columns if c not in keys]
     best = F.max_by(F.struct(*others), F.col(order))
     return df.groupBy(*keys).agg(best.alias("_last")).select(*keys, "_last.*")
-
-
-def project_rename(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),
-                   rename: dict[str, str] | None = None) -> DataFrame:
-    """Keep, drop and rename columns (pruned at the scan by Catalyst)."""
-    out = df.select(*keep) if keep else df
-    out = out.drop(*drop) if drop else out
-    return out.withColumnsRenamed(rename) if rename else out
-
-
-def not_equal_keep_nulls(column: str, value) -> F.Column:
-    """``column <> value`` where NULL counts as different (kept)."""
-    return ~F.col(column).eqNullSafe(F.lit(value))
-
-
-def member_ci(column: str, values: Sequence[str]) -> F.Column:
-    """Case-folded membership test."""
-    return F.lower(F.col(column)).isin(*[v.lower() for v in values])
-
-
-def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a NULL in any of ``columns`` (all columns by default)."""
-    return df.dropna(how="any", subset=list(columns) if columns else None)
-
-
-def normalize_empty(df: DataFrame, columns: Sequence[str], mode: str = "null") -> DataFrame:
-    """Empty text to NULL (``mode="null"``) or to ``"0"`` (``mode="zero"``)."""
-    def fix(c):
-        empty_as_null = F.nullif(F.col(c), F.lit(""))
-        return empty_as_null if mode == "null" else F.coalesce(empty_as_null, F.lit("0"))
-    return df.withColumns({c: fix(c) for c in columns})
-
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping duplicates; missing columns are NULL."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
-def sort_limit(df: DataFrame, order: Sequence, n: int | None = None) -> DataFrame:
-    """Order a result and keep its first ``n`` rows. With ``n`` Spark runs a
-    top-n (each task keeps n rows) instead of a full sort."""
-    out = df.orderBy(*order)
-    return out.limit(n) if n is not None else out

@@ -22,7 +22,7 @@ from wayfarer.plans import breadcrumbs as bc
 from wayfarer.session import materialize, run_folder
 from wayfarer.sinks import messages
 from wayfarer.sinks.tables import dated_archive, insert_if_absent, read_if_exists, replace_partition, write_table
-from wayfarer.sources.files import record_array_scan
+from wayfarer.sources.files import json_array_scan
 from wayfarer.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -66,7 +66,7 @@ def replay_archive(spark: SparkSession, folder: str, target: str) -> DataFrame:
     named in ``<target>/unreadable`` and in the log. One trip's readings may
     lie in several files, so all records are cleaned together.
     """
-    records, unreadable = record_array_scan(spark, folder, ARCHIVE_SCHEMA)
+    records, unreadable = json_array_scan(spark, folder, ARCHIVE_SCHEMA)
     write_table(unreadable, f"{target}/unreadable", mode="overwrite")
     for row in spark.read.parquet(f"{target}/unreadable").toLocalIterator():
         log.warning("unreadable archive file: %s", row.file)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions import json as js
+from wayfarer.functions.columns import split_to_columns
 from wayfarer.plans.loading import utc_date
 from wayfarer.session import run_folder
 from wayfarer.sinks.tables import dated_archive
@@ -97,9 +98,8 @@ def failure_history(spark: SparkSession, folder: str) -> DataFrame:
     ``folder`` holds text logs as ``fetch_date=<date>/*`` with one line
     ``KEY - REASON`` per failure; a line is split at its first `` - ``.
     """
-    at = F.instr("value", " - ")
-    lines = spark.read.schema("value STRING, fetch_date DATE").text(folder).where(at > 0).select(
-        F.left("value", at - 1).alias("vehicle_key"), F.expr("substring(value, instr(value, ' - ') + 3)").alias("reason"), "fetch_date")
+    lines = spark.read.schema("value STRING, fetch_date DATE").text(folder).where(F.contains("value", F.lit(" - "))).select(
+        *split_to_columns("value", " - ", ["vehicle_key", "reason"]), "fetch_date")
     daily = lines.groupBy("vehicle_key", "fetch_date").agg(F.count("*").alias("_n"), F.collect_set("reason").alias("_why"))
     # Successive days share the difference between the date and its rank.
     rank = F.row_number().over(Window.partitionBy("vehicle_key").orderBy("fetch_date"))
