@@ -1,4 +1,6 @@
-"""Texts of common short licences, by SPDX name, without their copyright lines."""
+"""Texts of common licences, by SPDX name: short ones without title and copyright lines, long ones as published."""
+
+from pathlib import Path
 
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
@@ -80,3 +82,32 @@ the following restrictions:
 
 3. This notice may not be removed or altered from any source distribution.""",
 }
+
+# Titles that usually stand above the short texts.
+TITLES = {
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License",
+                     'BSD 2-Clause "Simplified" License', "Simplified BSD License", "BSD License", "The BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "The 3-Clause BSD License",
+                     'BSD 3-Clause "New" or "Revised" License', "New BSD License", "Modified BSD License", "BSD License",
+                     "The BSD License"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "ISC"],
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "MIT"],
+    "Zlib": ["zlib License", "The zlib License", "zlib/libpng license", "The zlib/libpng License"],
+}
+
+
+def published_forms() -> list[tuple[str, str]]:
+    """Name and text of every usual form: with and without title, numbers of the clauses, and appendix."""
+    forms = []
+    for name, text in LICENCE_TEXTS.items():
+        bodies = {text, text.replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")}
+        forms += [(name, f"{title}\n\n{body}") for body in sorted(bodies) for title in ["", *TITLES[name]]]
+    end = "END OF TERMS AND CONDITIONS"
+    for path in sorted((Path(__file__).parent / "long_licences").glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        forms.append((path.stem, text))
+        if end in text:
+            terms = text[:text.index(end)]
+            forms += [(path.stem, terms), (path.stem, terms + end)]
+    return forms

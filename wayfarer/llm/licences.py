@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm.licence_texts import LICENCE_TEXTS
+from wayfarer.llm.licence_texts import published_forms
 
 # Spellings that do not change a licence, and the form used for the digest.
 EQUIVALENT_SPELLINGS = {
@@ -19,10 +19,15 @@ EQUIVALENT_SPELLINGS = {
 }
 COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n©]*(?:(?:copyright|\(c\)|©)[^\n]*(?:\d{4}|\(c\)|©)[^\n]*|all rights reserved\.?[ \t\r]*)$"
 
+# One without a year or sign. It is told from a wrapped sentence by its capital and the blank or copyright line after it.
+BARE_COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n]*Copyright:?[ \t]+(?!(?i:notice|holder|owner|licen[cs]e|law)s?\b)[^\n]*"
+                       r"(?=\n[^\p{L}\p{N}\n]*(?:\n|\z|(?i:copyright|all rights reserved))|\n(?i:copyright|all rights reserved)|\z)")
+
 
 def canonical(text: Column) -> Column:
     """Lower case, without copyright lines and punctuation, equivalent spellings made one."""
-    plain = F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_LINE, " ")
+    plain = F.regexp_replace(F.coalesce(text, F.lit("")), BARE_COPYRIGHT_LINE, " ")
+    plain = F.regexp_replace(plain, COPYRIGHT_LINE, " ")
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     return F.trim(reduce(lambda c, pair: F.replace(c, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")),
                          EQUIVALENT_SPELLINGS.items(), plain))
@@ -33,8 +38,8 @@ def digest(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The licence texts that come with the library: ``licence`` and ``text``."""
-    return spark.createDataFrame(list(LICENCE_TEXTS.items()), "licence STRING, text STRING")
+    """The licence texts that come with the library, in their usual forms: ``licence`` and ``text``."""
+    return spark.createDataFrame(published_forms(), "licence STRING, text STRING")
 
 
 def match_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
