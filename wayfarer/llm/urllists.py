@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Path segments of a URL that a list entry may name after the host.
-PATH_DEPTH = 2
-
 
 def host(url: Column) -> Column:
     """Lower-case host name of a URL, without user, port and final dot; null where there is none."""
@@ -15,28 +12,36 @@ def host(url: Column) -> Column:
     return F.nullif(F.rtrim(found, F.lit(".")), F.lit(""))
 
 
-def url_keys(url: Column) -> Column:
-    """Everything a list entry for this URL can say: the host, its parent domains, and the host with leading path segments."""
+def entry_key(pattern: Column) -> Column:
+    """A list entry with its host in lower case, and its path, if any, without empty segments."""
+    parts = F.split(pattern, "/")
+    return F.array_join(F.concat(F.array(F.lower(parts[0])), F.filter(F.slice(parts, 2, F.size(parts)), lambda s: s != "")), "/")
+
+
+def url_keys(url: Column, depths: list[int]) -> Column:
+    """Everything a list entry for this URL can say: the host, its parent domains, and the host with leading path segments.
+
+    ``depths`` are the numbers of path segments that entries have.
+    """
     labels = F.split(host(url), r"\.")
     n = F.size(labels)
     domains = F.transform(F.sequence(F.lit(1), n), lambda i: F.array_join(F.slice(labels, i, n), "."))
     path = F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*([^?#]*)", 1)
     segments = F.filter(F.split(path, "/"), lambda s: s != "")
-    depth = F.least(F.size(segments), F.lit(PATH_DEPTH))
-    paths = F.when(depth > 0, F.transform(F.sequence(F.lit(1), F.greatest(depth, F.lit(1))), lambda i: F.concat_ws(
-        "/", host(url), F.slice(segments, 1, i)))).otherwise(F.array().cast("array<string>"))
+    named = F.filter(F.array(*map(F.lit, depths)).cast("array<int>"), lambda i: i <= F.size(segments))
+    paths = F.transform(named, lambda i: F.concat_ws("/", host(url), F.slice(segments, 1, i)))
     return F.array_distinct(F.concat(domains, paths))
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Turn dated list changes into the intervals in which an entry is listed.
 
-    ``entries`` has ``list``, ``pattern`` (a domain, or a host and path),
+    ``entries`` has ``list``, ``pattern`` (a domain, or a host and path, whose case counts),
     ``listed`` (true: added, false: taken off) and ``changed_at``. An entry
     holds from its change until the next one for the same pattern and list. Of
     changes at the same time, a removal wins. Rows with a null are left out.
     """
-    changes = (entries.select("list", F.lower("pattern").alias("pattern"), "listed", "changed_at").dropna()
+    changes = (entries.select("list", entry_key(F.col("pattern")).alias("pattern"), "listed", "changed_at").dropna()
                .groupBy("list", "pattern", "changed_at").agg(F.min("listed").alias("listed")))
     order = Window.partitionBy("list", "pattern").orderBy("changed_at")
     return (changes.withColumn("valid_to", F.lead("changed_at").over(order)).where("listed")
@@ -52,7 +57,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     time matches nothing. The join is on the pattern, so a host with very many
     captures is split by adaptive execution, which leaves its few intervals whole.
     """
-    keyed = captures.select("page_id", "url", "fetched_at", F.explode_outer(url_keys(F.col("url"))).alias("pattern"))
+    depth = F.size(F.split(entry_key(F.col("pattern")), "/")) - 1
+    depths = sorted(r[0] for r in entries.where("pattern IS NOT NULL").select(depth).distinct().collect() if r[0] > 0)
+    keyed = captures.select("page_id", "url", "fetched_at", F.explode_outer(url_keys(F.col("url"), depths)).alias("pattern"))
     listed = validity_intervals(entries).withColumnRenamed("pattern", "entry")
     in_force = ((keyed.pattern == listed.entry) & (keyed.fetched_at >= listed.valid_from)
                 & (listed.valid_to.isNull() | (keyed.fetched_at < listed.valid_to)))
