@@ -9,6 +9,7 @@ from wayfarer.plans import loading, stops
 from wayfarer.sources.tables import read_table
 from wayfarer.streaming import breadcrumbs as stream_bc
 from wayfarer.streaming.messages import message_counts, start_counts
+from wayfarer.streaming.speeds import current_speeds, start_speeds
 from wayfarer.streaming.trips import start_trip_dimension
 
 
@@ -58,6 +59,57 @@ def test_breadcrumb_stream_equals_batch_across_restart(spark, odd):
     archived = spark.read.json(f"{out}/archive")
     assert archived.count() == raw.count()
 
+    # A repeated batch changes nothing, and reads no day before its trips began.
+    last = spark.read.parquet(f"{out}/readings").agg(F.max("batch_id")).first()[0]
+    stream_bc.clean_batch(spark, registry, out, last)
+    assert rows(spark.read.parquet(f"{out}/breadcrumb"), loading.FACT_COLUMNS) == rows(batch, loading.FACT_COLUMNS)
+
+
+def readings(spark, rows):
+    """Made-up readings of one trip each: (msg_id, trip, publish time, seconds, meters)."""
+    return spark.createDataFrame(rows, "msg_id BIGINT, event_no_trip BIGINT, publish_ts STRING, act_time BIGINT, meters BIGINT").selectExpr(
+        "msg_id", "CAST(publish_ts AS TIMESTAMP) AS publish_ts", "event_no_trip", "1L AS event_no_stop", "'04MAR2024:00:00:00' AS opd_date",
+        "7L AS vehicle_id", "meters", "act_time", "-122.6D AS gps_longitude", "45.5D AS gps_latitude", "9 AS gps_satellites",
+        "1.0D AS gps_hdop").coalesce(1)
+
+
+def test_parts_of_the_fact_table_can_become_empty(spark):
+    base = tempfile.mkdtemp(prefix="wayfarer-test-")
+    first = readings(spark, [(5, 1, "2024-03-05 06:00:00", 10, 100), (6, 1, "2024-03-05 06:00:00", 20, 200)])
+    # A late reading before the others makes both of them too fast.
+    late = readings(spark, [(7, 1, "2024-03-07 06:00:00", 19, 101), (8, 1, "2024-03-07 06:00:00", 9, 2_000)])
+    known = spark.createDataFrame([(1,)], "trip_id BIGINT")
+    for n, part in enumerate([first, late]):
+        part.write.mode("append").parquet(f"{base}/inbox")
+        stream_bc.run_breadcrumb_stream(source(spark, f"{base}/inbox", part.schema), known, f"{base}/out")
+        whole = loading.bc.clean_breadcrumbs(first if n == 0 else first.union(late))
+        assert rows(spark.read.parquet(f"{base}/out/breadcrumb"), loading.FACT_COLUMNS) == rows(whole, loading.FACT_COLUMNS)
+
+
+def test_batch_reads_a_bounded_part_of_the_history(spark, monkeypatch):
+    base, read = tempfile.mkdtemp(prefix="wayfarer-test-"), []
+    monkeypatch.setattr(stream_bc, "settle", lambda trips, *rest: read.append({r[0].isoformat() for r in trips.select("day").distinct().collect()}))
+    for day in range(10, 30):
+        part = readings(spark, [(day, 1, f"2024-03-{day} 06:00:00", day, day)])
+        stream_bc.write_table(stream_bc.placed(part, "event_no_trip", day), f"{base}/readings", partition_by=["batch_id", "day", "bucket"])
+    stream_bc.clean_batch(spark, None, base, 29)
+    assert read == [{"2024-03-26", "2024-03-27", "2024-03-28", "2024-03-29"}]
+
+
+def test_speeds_equal_the_batch_job_and_old_trips_leave_the_state(spark, odd):
+    base = tempfile.mkdtemp(prefix="wayfarer-test-")
+    raw = read_table(spark, odd, "breadcrumbs")
+    held = []
+    for parts in (range(0, 3), range(3, 6)):
+        stage(raw, "publish_ts", 6, f"{base}/inbox", parts=parts)
+        query = start_speeds(source(spark, f"{base}/inbox", raw.schema), f"{base}/speeds", f"{base}/_chk")
+        query.awaitTermination()
+        held += [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    scored = loading.bc.score_readings(raw).where("trip_id IS NOT NULL AND speed IS NOT NULL")
+    assert rows(current_speeds(spark, f"{base}/speeds"), ["msg_id", "speed"]) == rows(scored, ["msg_id", "speed"])
+    trips = raw.select("event_no_trip").distinct().count()
+    assert held[-1] < max(held) < trips
+
 
 def test_trip_dimension_stream_equals_insert_if_absent(spark, small):
     base = tempfile.mkdtemp(prefix="wayfarer-test-")

@@ -8,6 +8,7 @@
 - ``dated_archive``: write records partitioned by a date column with dynamic
   partition overwrite, so rerunning a date replaces only that date.
 - ``replace_partition``: idempotent fact loading keyed by a batch id.
+- ``replace_parts``: rewrite some partitions of a table, also those that become empty.
 - ``write_snapshot``: replace a whole table by adding a new version of it, so
   that a writer which stops halfway leaves the previous version readable.
 """
@@ -109,6 +110,19 @@ def replace_partition(df: DataFrame, root: str, batch_col: str, fmt: str = "parq
     write_table(df, root, mode="overwrite", fmt=fmt, partition_by=[batch_col])
 
 
+def replace_parts(df: DataFrame, table: str, partition_by: Sequence[str], emptied: Sequence[tuple] = ()) -> None:
+    """Make ``df`` the whole content of the partitions that its rows belong to.
+
+    ``emptied`` names partitions that keep no rows; each gets an empty file.
+    ``df`` must not come from the table itself.
+    """
+    write_table(df.repartition(*partition_by), table, mode="overwrite", partition_by=partition_by)
+    nothing = df.drop(*partition_by).where(F.lit(False))
+    for part in emptied:
+        folder = "/".join(f"{name}={value}" for name, value in zip(partition_by, part))
+        nothing.write.mode("overwrite").parquet(f"{table}/{folder}")
+
+
 def latest_version(spark: SparkSession, table: str) -> int:
     """Number of the newest snapshot of ``table``; 0 when there is none."""
     stored = read_if_exists(spark, table)
