@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from helpers import write_tables
 from wayfarer.plans import breadcrumbs as bc
 from wayfarer.plans import census, loading
-from wayfarer.sinks.tables import LoadRefused, insert_if_absent
+from wayfarer.sinks.tables import (KEY_PART, LoadRefused, create_keyed_table, in_parts_of, insert_if_absent,
+                                   with_key_part)
 
 
 def fresh():
@@ -28,6 +29,32 @@ def test_insert_if_absent_is_idempotent(spark):
     assert table == {1: "a", 2: "b", 3: "c"}
 
 
+def test_small_load_reads_a_small_part_of_a_keyed_table(spark):
+    target = fresh() + "/trip"
+    create_keyed_table(spark.range(5000).selectExpr("id AS k", "'old' AS v"), target, ["k"])
+    batch = spark.createDataFrame([(7, "new"), (9000, "new"), (9001, "new")], "k BIGINT, v STRING")
+    read = in_parts_of(spark.read.parquet(target), with_key_part(batch, ["k"]), KEY_PART)
+    assert f"PartitionFilters: [{KEY_PART}" in read._jdf.queryExecution().executedPlan().treeString().replace("isnotnull(", "")
+    assert 0 < read.count() < 5000 / 8 and read.where("k = 7").count() == 1
+    assert sorted(r.k for r in insert_if_absent(batch, target, ["k"], fresh()).collect()) == [9000, 9001]
+    assert insert_if_absent(batch, target, ["k"], fresh()).count() == 0
+    assert spark.read.parquet(target).where("v = 'new'").count() == 2
+
+
+def test_fact_load_compares_only_the_days_it_brings(spark):
+    """Made-up facts of two days; the stored copy of a reading is found, the repeated batch is replaced."""
+    target = fresh() + "/facts"
+
+    def facts(*rows):
+        return spark.createDataFrame(rows, "msg_id BIGINT, day STRING").selectExpr("msg_id", "CAST(day AS TIMESTAMP_NTZ) AS tstamp")
+
+    loading.append_unseen(facts((1, "2024-03-04"), (2, "2024-03-05")), target, "a")
+    loading.append_unseen(facts((2, "2024-03-05"), (3, "2024-03-05")), target, "b")
+    loading.append_unseen(facts((1, "2024-03-04")), target, "a")
+    stored = spark.read.parquet(target)
+    assert sorted((r.load_batch, r.msg_id) for r in stored.collect()) == [("a", 1), ("b", 3)]
+
+
 def test_census_load_types_and_counts(spark, odd):
     target = fresh() + "/censusdata"
     loaded = census.load_census(spark, odd, target)

@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from wayfarer.plans import loading, stops
+from wayfarer.sinks.tables import create_keyed_table
 from wayfarer.sources.tables import read_table
 from wayfarer.streaming import breadcrumbs as stream_bc
 from wayfarer.streaming.messages import message_counts, start_counts
@@ -116,7 +117,7 @@ def test_trip_dimension_stream_equals_insert_if_absent(spark, small):
     pages = read_table(spark, small, "stop_pages")
     stage(pages, "fetched_at", 3, f"{base}/inbox")
     trip_table = f"{base}/trip"
-    read_table(spark, small, "trip_registry").select(*stops.TRIP_COLUMNS).write.parquet(trip_table)
+    create_keyed_table(read_table(spark, small, "trip_registry").select(*stops.TRIP_COLUMNS), trip_table, ["trip_id"])
     start_trip_dimension(source(spark, f"{base}/inbox", pages.schema), trip_table, base,
                          f"{base}/_chk").awaitTermination()
     inserted = stops.trip_insert_if_absent(spark, small, tempfile.mkdtemp(prefix="wayfarer-test-"))

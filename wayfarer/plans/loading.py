@@ -21,7 +21,8 @@ from wayfarer.functions import json as js
 from wayfarer.plans import breadcrumbs as bc
 from wayfarer.session import materialize, run_folder
 from wayfarer.sinks import messages
-from wayfarer.sinks.tables import dated_archive, insert_if_absent, read_if_exists, replace_partition, write_table
+from wayfarer.sinks.tables import (create_keyed_table, dated_archive, in_parts_of, insert_if_absent, read_if_exists,
+                                   replace_parts, write_table)
 from wayfarer.sources.files import json_array_scan
 from wayfarer.sources.tables import read_table
 
@@ -30,6 +31,7 @@ log = logging.getLogger(__name__)
 FACT_COLUMNS = ["msg_id", "tstamp", "latitude", "longitude", "speed", "trip_id"]
 TRIP_COLUMNS = ["trip_id", "route_id", "vehicle_id", "service_key", "direction", "loaded_at"]
 BATCH = "load_batch"
+SERVICE_DAY = "service_day"
 ARCHIVE_SCHEMA = ("msg_id BIGINT, publish_ts TIMESTAMP, event_no_trip BIGINT, event_no_stop BIGINT, opd_date STRING, "
                   "vehicle_id BIGINT, meters BIGINT, act_time BIGINT, gps_longitude DOUBLE, gps_latitude DOUBLE, "
                   "gps_satellites INT, gps_hdop DOUBLE")
@@ -92,15 +94,20 @@ def split_by_registry(clean: DataFrame, trips: DataFrame) -> DataFrame:
 def append_unseen(readings: DataFrame, target: str, batch_id: str) -> None:
     """Append the readings whose msg_id no other batch of ``target`` holds.
 
-    Loading the same input again adds nothing; naming the same batch again
-    replaces that batch.
+    Copies of a reading have one service day, and the table is partitioned by
+    it, so only the days of these readings are compared. Loading the same
+    input again adds nothing; naming the same batch again replaces that batch.
+    ``readings`` is read twice and should be stored.
     """
-    batch = readings.withColumn(BATCH, F.lit(batch_id))
-    loaded = read_if_exists(readings.sparkSession, target, batch.schema)
+    part = [BATCH, SERVICE_DAY]
+    batch = readings.withColumns({BATCH: F.lit(batch_id), SERVICE_DAY: F.to_date("tstamp")})
+    loaded, emptied = read_if_exists(readings.sparkSession, target, batch.schema), []
     if loaded is not None:
-        batch = materialize(batch.join(loaded.where(F.col(BATCH) != batch_id).select("msg_id"), "msg_id", "left_anti")
-                            .select(*batch.columns))
-    replace_partition(batch, target, BATCH)
+        others = in_parts_of(loaded.where(F.col(BATCH) != batch_id), batch, SERVICE_DAY)
+        batch = materialize(batch.join(others.select("msg_id"), "msg_id", "left_anti").select(*batch.columns))
+        before = loaded.where(F.col(BATCH) == batch_id).select(*part).distinct()
+        emptied = [tuple(r) for r in before.join(batch.select(*part).distinct(), part, "left_anti").collect()]
+    replace_parts(batch, target, part, emptied)
 
 
 def load_facts(clean: DataFrame, trips: DataFrame, target: str, batch_id: str | None = None) -> FactLoad:
@@ -150,8 +157,8 @@ def fact_dim_load(spark: SparkSession, root: str, target: str | None = None,
     target = target or run_folder(spark, "fact_dim_load")
     trip_table, fact_table = f"{target}/trip", f"{target}/breadcrumb"
     registry = read_table(spark, root, "trip_registry").select(*TRIP_COLUMNS)
-    # The trip table starts as the registry; "ignore" keeps an existing table.
-    write_table(registry, trip_table, mode="ignore")
+    # The trip table starts as the registry, unless it exists.
+    create_keyed_table(registry, trip_table, ["trip_id"])
     batch_id = batch_id or uuid.uuid4().hex
     staging = f"{target}/_staging/{BATCH}={batch_id}"
     write_table(bc.breadcrumb_clean(spark, root), staging, mode="overwrite")

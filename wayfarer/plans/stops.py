@@ -27,7 +27,7 @@ from wayfarer.operators.bias import binomial_bias, mean_bias_ttest
 from wayfarer.operators.rules import first_failure
 from wayfarer.session import materialize, run_folder
 from wayfarer.sinks import messages
-from wayfarer.sinks.tables import dated_archive, insert_if_absent, write_table
+from wayfarer.sinks.tables import create_keyed_table, dated_archive, insert_if_absent
 from wayfarer.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -210,7 +210,7 @@ def trip_insert_if_absent(spark: SparkSession, root: str, target: str | None = N
     returns the inserted rows, none on a rerun."""
     target = target or run_folder(spark, "trip_insert_if_absent")
     trip_table = f"{target}/trip"
-    write_table(read_table(spark, root, "trip_registry").select(*TRIP_COLUMNS), trip_table, mode="ignore")
+    create_keyed_table(read_table(spark, root, "trip_registry").select(*TRIP_COLUMNS), trip_table, ["trip_id"])
     inserted = insert_if_absent(stop_pages_to_trips(spark, root), trip_table, ["trip_id"],
                                 f"{target}/_inserted")
     log.info("trips inserted: %d", inserted.count())

@@ -23,11 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wayfarer.session import materialize
+
 
 class LoadRefused(RuntimeError):
     """A load was refused as a whole; the target holds nothing from it."""
 
 
+# Tables that are looked up by key are partitioned by a hash of it.
+KEY_PART = "key_part"
+KEY_PARTS = 32
+
 # Times in JSON files keep their microseconds.
 JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -80,21 +86,41 @@ def bulk_load(df: DataFrame, target: str, key: Sequence[str], bad_row=None, fmt:
     return df.sparkSession.read.format(fmt).load(target).count()
 
 
+def with_key_part(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    return df.withColumn(KEY_PART, F.pmod(F.xxhash64(*key), F.lit(KEY_PARTS)).cast("int"))
+
+
+def create_keyed_table(df: DataFrame, target: str, key: Sequence[str], fmt: str = "parquet") -> None:
+    """Store ``df`` partitioned by a hash of its key, unless the table exists."""
+    write_table(with_key_part(df, key).repartition(KEY_PART), target, mode="ignore", fmt=fmt, partition_by=[KEY_PART])
+
+
+def in_parts_of(table: DataFrame, batch: DataFrame, part: str) -> DataFrame:
+    """The rows of ``table`` in the partitions that ``batch`` has rows for; no others are read."""
+    # As many values as the batch touches folders of the table.
+    return table.where(F.col(part).isin([row[0] for row in batch.select(part).distinct().collect()]))
+
+
 def insert_if_absent(batch: DataFrame, target: str, key: Sequence[str], staging: str,
                      fmt: str = "parquet") -> DataFrame:
     """Append the rows of ``batch`` whose key is not in ``target`` and return
     them (read back from ``staging``). Running it again inserts nothing.
 
-    Assumes a single writer per target. The batch is expected to hold one
-    row per key.
+    A table made by ``create_keyed_table``, or by this function, is read only
+    where the batch's keys can lie. Assumes a single writer per target. The
+    batch is expected to hold one row per key.
     """
-    spark = batch.sparkSession
-    existing = read_if_exists(spark, target, batch.schema, fmt)
-    new = batch if existing is None else batch.join(existing.select(*key), list(key), "left_anti")
+    spark, columns = batch.sparkSession, batch.columns
+    existing = read_if_exists(spark, target, fmt=fmt)
+    split = existing is None or KEY_PART in existing.columns
+    new = materialize(with_key_part(batch, key)) if split else batch
+    if existing is not None:
+        stored = in_parts_of(existing, new, KEY_PART) if split else existing
+        new = new.join(stored.select(*key), list(key), "left_anti").select(*new.columns)
     write_table(new, staging, mode="overwrite", fmt=fmt)
-    staged = spark.read.schema(batch.schema).format(fmt).load(staging)
-    write_table(staged, target, mode="append", fmt=fmt)
-    return spark.read.schema(batch.schema).format(fmt).load(staging)
+    staged = spark.read.schema(new.schema).format(fmt).load(staging)
+    write_table(staged, target, mode="append", fmt=fmt, partition_by=[KEY_PART] if split else ())
+    return staged.select(*columns)
 
 
 def dated_archive(df: DataFrame, root: str, date_col: str, fmt: str = "json") -> None:
