@@ -151,7 +151,8 @@ def test_archive_replay_reads_cut_files_and_names_unreadable_ones(spark, odd):
     target = fresh()
     got = loading.replay_archive(spark, folder, target).select(*bc.CLEAN_COLUMNS)
     assert sorted(map(str, got.collect())) == sorted(map(str, bc.clean_breadcrumbs(raw).collect()))
-    assert [os.path.basename(r.file) for r in spark.read.parquet(f"{target}/unreadable").collect()] == ["c.json"]
+    unreadable = {os.path.basename(r.file): r.piece for r in spark.read.parquet(f"{target}/unreadable").collect()}
+    assert unreadable == {"b.json": '{"msg_id": 99999999, "vehic', "c.json": "<html>busy</html>"}
 
 
 def test_failure_history_by_hand(spark):

@@ -48,9 +48,9 @@ def test_fact_load_compares_only_the_days_it_brings(spark):
     def facts(*rows):
         return spark.createDataFrame(rows, "msg_id BIGINT, day STRING").selectExpr("msg_id", "CAST(day AS TIMESTAMP_NTZ) AS tstamp")
 
-    loading.append_unseen(facts((1, "2024-03-04"), (2, "2024-03-05")), target, "a")
-    loading.append_unseen(facts((2, "2024-03-05"), (3, "2024-03-05")), target, "b")
-    loading.append_unseen(facts((1, "2024-03-04")), target, "a")
+    loading.append_readings(facts((1, "2024-03-04"), (2, "2024-03-05")), target, "a")
+    loading.append_readings(facts((2, "2024-03-05"), (3, "2024-03-05")), target, "b")
+    loading.append_readings(facts((1, "2024-03-04")), target, "a")
     stored = spark.read.parquet(target)
     assert sorted((r.load_batch, r.msg_id) for r in stored.collect()) == [("a", 1), ("b", 3)]
 

@@ -45,3 +45,12 @@ def test_matches_checking_sql(spark, data_root, folder, name, job, sql):
     actual = [tuple(r) for r in job(spark, root).collect()]
     expected = duck(root, TABLES).execute(sql).fetchall()
     assert same_rows(actual, expected, rel=1e-9), name
+
+
+def test_birth_dates_do_not_touch_the_hire_year_rule(spark):
+    """Made-up staff: one impossible birth date, one impossible hire date, one flagged year."""
+    rows = [(1, "1990-02-30", "2015-01-05"), (2, "1990-02-03", "2015-13-05"), (3, "1990-02-03", "2016-01-05")]
+    people = spark.createDataFrame(rows, "eid BIGINT, birth_date STRING, hire_date STRING").selectExpr(
+        "eid", "'A' AS name", "birth_date", "hire_date", "1L AS reports_to", "'X' AS city", "1.0D AS salary")
+    found = {r.rule: r.violations for r in staff.staff_audit(people).collect()}
+    assert (found["hire_year_2016_2025"], found["born_after_hire"]) == (2, 2)

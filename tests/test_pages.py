@@ -4,10 +4,13 @@ All page content below is made up for the tests.
 """
 
 import datetime as dt
+import html
+from html.entities import html5
 
 import pytest
 
 from helpers import write_tables
+from wayfarer.functions.html import decode_entities
 from wayfarer.plans import race, stops
 
 HEADER = ["vehicle_number", "leave_time", "train", "route_number", "direction", "service_key", "trip_number",
@@ -110,3 +113,19 @@ def test_page_fields(spark, race_root):
     assert r.title == "Spring 10K & Relay"
     assert r.links == ["https://r.example/p1", "#top"] and r.n_links == 2
     assert "Pacers" in r.text and "<td>" not in r.text and "old" not in r.text
+
+
+def test_character_references_decode_as_in_browsers(spark):
+    texts = ["&eacute;&#8217;&#x2019; &amp;lt; &bogus; & &; &&amp;", "&#128;&#0;&#xD800;&#99999999;&#x1F600;&#0039;&Tab;x", "AT&T;", "", None,
+             *(f"<{name}&{name}" for name in html5 if name.endswith(";"))]
+    frame = spark.createDataFrame([(text,) for text in texts], "t STRING")
+    for row in frame.select("t", decode_entities("t").alias("decoded")).collect():
+        assert row.decoded == (None if row.t is None else html.unescape(row.t))
+
+
+def test_references_in_cells_and_titles(spark):
+    page = "<title>Caf&eacute; &amp;lt;</title><a href='/a?b&#61;1&amp;c'>x</a>"
+    log = spark.createDataFrame([(1, "race_results", page)], "request_id BIGINT, source STRING, body STRING").selectExpr(
+        "*", "'k' AS request_key", "timestamp'2024-03-05 00:00:00' AS requested_at", "200 AS status", "CAST(NULL AS STRING) AS error")
+    row = race.page_fields(spark, write_tables(spark, {"fetch_log": log})).first()
+    assert (row.title, row.links) == ("Café &lt;", ["/a?b=1&c"])

@@ -1,13 +1,13 @@
 """File sources, message decoding and small relational helpers."""
 
+import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
+import pytest
 
 from wayfarer.functions.columns import clean_text, split_to_columns
-from wayfarer.sources.files import csv_scan, json_array_scan
-from wayfarer.streaming.messages import decode_messages
+from wayfarer.sources.files import csv_scan, cut_array, json_array_scan
 
 
 def test_csv_scan_reads_text_columns(spark, odd):
@@ -32,10 +32,32 @@ def test_json_array_scan_reports_bad_files(spark):
     assert [os.path.basename(r.file) for r in bad.collect()] == ["b.json"]
 
 
-def test_decode_messages_flags_corrupt(spark):
-    msgs = spark.createDataFrame([('{"a": 1}',), ('{"a": ',), ("",)], "value STRING")
-    out = decode_messages(msgs, "a BIGINT").select(F.col("_msg.a").alias("a"), "_corrupt").collect()
-    assert [(r.a, r._corrupt) for r in out] == [(1, False), (None, True), (None, True)]
+# Made-up files: how each text is cut, as (piece, whether it is an element).
+CUT = [('[{"a": "}{,]"}, {"b": {"c": [1]}}]', [('{"a": "}{,]"}', True), ('{"b": {"c": [1]}}', True)]),
+       ('[{"a": 1},\n {"b": {"c": "x', [('{"a": 1}', True), ('{"b": {"c": "x', False)]), ('[{"a": 1}', [('{"a": 1}', True)]),
+       ("[", []), ("[]", []), (" \n", []), ("", []), ("no [", [("no [", False)]), ('\ufeff[1, "é"] x', [("1", True), ('"é"', True), ("x", False)]),
+       ('[{"a": 1} {"b": 2}]', [('{"a": 1}', True), ('{"b": 2}]', False)]), ("[1,]", [("1", True)]), ("[" * 100_000, None)]
+
+
+@pytest.mark.parametrize("text, want", CUT)
+def test_cut_array_keeps_all_text(text, want):
+    found = list(cut_array(text))
+    assert found == want if want is not None else found == [(text[1:], False)]
+
+
+def test_json_array_scan_keeps_braces_and_nested_records(spark):
+    folder = tempfile.mkdtemp(prefix="wayfarer-test-")
+    # Made-up records with braces, quotes and line breaks in their text; the second file was cut off.
+    records = [{"id": i, "in": {"v": text}} for i, text in enumerate(['{"', '}, {"id": 9}', "a\nb\\", "é\u2028😀", None, "]"])]
+    for name, text in [("a.json", json.dumps(records, indent=2)), ("b.json", json.dumps([{"id": 7}, {"id": 8, "in": {"v": "x"}}])[:-6]),
+                       ("c.json", '[{"id": "no number"}, 5, {"id": 6}]')]:
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    found, rejects = json_array_scan(spark, folder, "id BIGINT, in STRUCT<v: STRING>")
+    assert sorted((r.id, r["in"] and r["in"].v) for r in found.collect()) == [
+        *((r["id"], r["in"]["v"]) for r in records), (6, None), (7, None)]
+    assert sorted((os.path.basename(r.file), r.piece) for r in rejects.collect()) == [
+        ("b.json", '{"id": 8, "in": {"v": '), ("c.json", "5"), ("c.json", '{"id": "no number"}')]
 
 
 def test_text_helpers(spark):

@@ -3,12 +3,14 @@
 Pages are not parsed into trees: every step is a built-in string or array
 expression evaluated inside the row that holds the page, so extracting
 tables needs no shuffle. Script, style and comment blocks are removed first
-because they can hold tag-like text; entities are decoded last, ``&amp;``
-after the others so that ``&amp;lt;`` stays ``&lt;``.
+because they can hold tag-like text; character references are decoded last
+and once, so that ``&amp;lt;`` becomes ``&lt;``.
 """
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,10 +18,12 @@ from wayfarer.functions.columns import col_
 
 HIDDEN_BLOCKS = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->"
 
-# Named character references decoded in cell and title text, with their
-# characters; "&amp;" is applied last.
-ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"),
-            ("&nbsp;", " ")]
+# Characters by reference, as "name" or "#number", for str_to_map: the named
+# references of HTML, and the numbers 128 to 159, which mean Windows-1252.
+REFERENCES = {name[:-1]: chars for name, chars in html5.items() if name.endswith(";") and not chars.isspace()} | {
+    f"#{n}": bytes([n]).decode("cp1252") for n in range(128, 160) if n not in (129, 141, 143, 144, 157)}
+WHITE_SPACE = {name[:-1]: chars for name, chars in html5.items() if name.endswith(";") and chars.isspace()}
+REFERENCE_LIST = "\n".join(f"{name}\t{chars}" for name, chars in REFERENCES.items())
 
 
 def visible(html: str | Column) -> Column:
@@ -27,11 +31,32 @@ def visible(html: str | Column) -> Column:
     return F.regexp_replace(col_(html), HIDDEN_BLOCKS, "")
 
 
+def referenced(name: Column) -> Column:
+    """The characters that ``&name;`` stands for; NULL when it is no reference."""
+    digits = F.regexp_extract(name, r"^#0*([0-9]{1,9})$", 1)
+    hexes = F.regexp_extract(name, r"^#[xX]0*([0-9a-fA-F]{1,7})$", 1)
+    number = F.when(digits != "", digits.cast("int")).when(hexes != "", F.conv(hexes, 16, 10).cast("int"))
+    known = F.coalesce(F.concat(F.lit("#"), number.cast("string")), name)
+    spaces = F.create_map(*[F.lit(x) for pair in WHITE_SPACE.items() for x in pair])
+    listed = F.str_to_map(F.lit(REFERENCE_LIST), F.lit("\n"), F.lit("\t"))
+    written = F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32")
+    impossible = (number == 0) | (number > 0x10FFFF) | number.between(0xD800, 0xDFFF)
+    return F.coalesce(F.try_element_at(listed, known), F.try_element_at(spaces, known), F.when(impossible, F.lit("\ufffd")).otherwise(written))
+
+
 def decode_entities(text: str | Column) -> Column:
-    out = col_(text)
-    for entity, char in ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    """Character references such as ``&eacute;``, ``&#8217;`` and ``&#x2019;`` replaced, each once.
+
+    What is no reference stays as it is.
+    """
+    def decoded(part: Column) -> Column:
+        name = F.regexp_extract(part, r"^(#?[0-9A-Za-z]{1,32});", 1)
+        return F.coalesce(F.when(name != "", F.concat(referenced(name), F.substr(part, F.length(name) + 2))), F.concat(F.lit("&"), part))
+
+    text = col_(text)
+    parts = F.split(text, "&")
+    return F.when(F.contains(text, F.lit("&")), F.concat(parts[0], F.array_join(F.transform(
+        F.slice(parts, 2, F.size(parts)), decoded), ""))).otherwise(text)
 
 
 def strip_tags(text: str | Column) -> Column:

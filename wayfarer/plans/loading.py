@@ -21,8 +21,7 @@ from wayfarer.functions import json as js
 from wayfarer.plans import breadcrumbs as bc
 from wayfarer.session import materialize, run_folder
 from wayfarer.sinks import messages
-from wayfarer.sinks.tables import (create_keyed_table, dated_archive, in_parts_of, insert_if_absent, read_if_exists,
-                                   replace_parts, write_table)
+from wayfarer.sinks.tables import BATCH, append_unseen, create_keyed_table, dated_archive, insert_if_absent, write_table
 from wayfarer.sources.files import json_array_scan
 from wayfarer.sources.tables import read_table
 
@@ -30,7 +29,6 @@ log = logging.getLogger(__name__)
 
 FACT_COLUMNS = ["msg_id", "tstamp", "latitude", "longitude", "speed", "trip_id"]
 TRIP_COLUMNS = ["trip_id", "route_id", "vehicle_id", "service_key", "direction", "loaded_at"]
-BATCH = "load_batch"
 SERVICE_DAY = "service_day"
 ARCHIVE_SCHEMA = ("msg_id BIGINT, publish_ts TIMESTAMP, event_no_trip BIGINT, event_no_stop BIGINT, opd_date STRING, "
                   "vehicle_id BIGINT, meters BIGINT, act_time BIGINT, gps_longitude DOUBLE, gps_latitude DOUBLE, "
@@ -64,18 +62,24 @@ def replay_archive(spark: SparkSession, folder: str, target: str) -> DataFrame:
     alone, and return it.
 
     ``folder`` holds files with one JSON array of raw messages each. Complete
-    records of a file that was cut off count; a file that holds no array is
-    named in ``<target>/unreadable`` and in the log. One trip's readings may
-    lie in several files, so all records are cleaned together.
+    records of a file that was cut off count; what could not be read is kept
+    in ``<target>/unreadable`` and its files are named in the log. One trip's
+    readings may lie in several files, so all records are cleaned together.
     """
-    records, unreadable = json_array_scan(spark, folder, ARCHIVE_SCHEMA)
-    write_table(unreadable, f"{target}/unreadable", mode="overwrite")
-    for row in spark.read.parquet(f"{target}/unreadable").toLocalIterator():
-        log.warning("unreadable archive file: %s", row.file)
-    write_table(bc.clean_breadcrumbs(materialize(records.drop("file"))), f"{target}/breadcrumb", mode="overwrite")
+    records = read_arrays(spark, folder, ARCHIVE_SCHEMA, target)
+    write_table(bc.clean_breadcrumbs(records.drop("file")), f"{target}/breadcrumb", mode="overwrite")
     return spark.read.parquet(f"{target}/breadcrumb")
 
 
+def read_arrays(spark: SparkSession, folder: str, schema: str, target: str) -> DataFrame:
+    """The records of JSON-array files; unreadable pieces go to ``<target>/unreadable``."""
+    records, rejects = json_array_scan(spark, folder, schema)
+    write_table(rejects, f"{target}/unreadable", mode="overwrite")
+    for row in spark.read.parquet(f"{target}/unreadable").select("file").distinct().toLocalIterator():
+        log.warning("unreadable text in archive file: %s", row.file)
+    return records
+
+
 # Facts and orphans -----------------------------------------------------------------------------
 
 @dataclass
@@ -91,23 +95,9 @@ def split_by_registry(clean: DataFrame, trips: DataFrame) -> DataFrame:
     return clean.join(known, "trip_id", "left").withColumn("_known", F.coalesce("_known", F.lit(False)))
 
 
-def append_unseen(readings: DataFrame, target: str, batch_id: str) -> None:
-    """Append the readings whose msg_id no other batch of ``target`` holds.
-
-    Copies of a reading have one service day, and the table is partitioned by
-    it, so only the days of these readings are compared. Loading the same
-    input again adds nothing; naming the same batch again replaces that batch.
-    ``readings`` is read twice and should be stored.
-    """
-    part = [BATCH, SERVICE_DAY]
-    batch = readings.withColumns({BATCH: F.lit(batch_id), SERVICE_DAY: F.to_date("tstamp")})
-    loaded, emptied = read_if_exists(readings.sparkSession, target, batch.schema), []
-    if loaded is not None:
-        others = in_parts_of(loaded.where(F.col(BATCH) != batch_id), batch, SERVICE_DAY)
-        batch = materialize(batch.join(others.select("msg_id"), "msg_id", "left_anti").select(*batch.columns))
-        before = loaded.where(F.col(BATCH) == batch_id).select(*part).distinct()
-        emptied = [tuple(r) for r in before.join(batch.select(*part).distinct(), part, "left_anti").collect()]
-    replace_parts(batch, target, part, emptied)
+def append_readings(readings: DataFrame, target: str, batch_id: str) -> None:
+    """Append the readings whose msg_id no other load of ``target`` brought."""
+    append_unseen(readings.withColumn(SERVICE_DAY, F.to_date("tstamp")), target, ["msg_id"], SERVICE_DAY, batch_id)
 
 
 def load_facts(clean: DataFrame, trips: DataFrame, target: str, batch_id: str | None = None) -> FactLoad:
@@ -123,8 +113,8 @@ def load_facts(clean: DataFrame, trips: DataFrame, target: str, batch_id: str |
     write_table(tagged, staging, mode="overwrite", partition_by=["_known"])
     staged = clean.sparkSession.read.schema(tagged.schema).parquet(staging)
     out = FactLoad(f"{target}/breadcrumb", f"{target}/orphan_readings")
-    append_unseen(staged.filter(F.col("_known")).select(*FACT_COLUMNS), out.facts, batch_id)
-    append_unseen(staged.filter(~F.col("_known")).select(*bc.CLEAN_COLUMNS), out.orphans, batch_id)
+    append_readings(staged.filter(F.col("_known")).select(*FACT_COLUMNS), out.facts, batch_id)
+    append_readings(staged.filter(~F.col("_known")).select(*bc.CLEAN_COLUMNS), out.orphans, batch_id)
     return out
 
 
@@ -171,7 +161,7 @@ def fact_dim_load(spark: SparkSession, root: str, target: str | None = None,
         F.lit(None).cast("timestamp").alias("loaded_at"))
     inserted = insert_if_absent(new_trips, trip_table, ["trip_id"], f"{target}/_inserted/{BATCH}={batch_id}")
     log.info("trips inserted: %d", inserted.count())
-    append_unseen(clean.select(*FACT_COLUMNS), fact_table, batch_id)
+    append_readings(clean.select(*FACT_COLUMNS), fact_table, batch_id)
     return inserted.select("trip_id", "vehicle_id")
 
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions import json as js
 from wayfarer.functions.columns import split_to_columns
-from wayfarer.plans.loading import utc_date
+from wayfarer.plans.loading import read_arrays, utc_date
 from wayfarer.session import run_folder
-from wayfarer.sinks.tables import dated_archive
+from wayfarer.sinks.tables import dated_archive, write_table
 from wayfarer.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -92,6 +92,34 @@ def fetch_error_log(spark: SparkSession, root: str, target: str | None = None) -
         "request_id", "request_key", "fetch_date", "status", "reason")
 
 
+def load_vehicle_answers(last: DataFrame, target: str) -> DataFrame:
+    """Write what the vehicles' last outcomes hold: ``<target>/readings`` and, for failed requests, ``<target>/errors``.
+
+    Returns one row per vehicle with its number of requests and readings.
+    """
+    spark = last.sparkSession
+    rows = last.select(F.col("key").alias("request_id"), F.col("key").alias("request_key"), F.col("asked_at").alias("requested_at"),
+                       "status", "body")
+    write_table(route_responses(rows).withColumnRenamed("request_id", "vehicle_key"), f"{target}/readings", mode="overwrite")
+    write_table(failed_fetches(rows).drop("request_id"), f"{target}/errors", mode="overwrite")
+    counts = spark.read.parquet(f"{target}/readings").groupBy("vehicle_key").agg(F.count("*").alias("readings"))
+    return last.select(F.col("key").alias("vehicle_key"), F.col("attempt").alias("requests"), "status").join(
+        counts, "vehicle_key", "left").fillna(0, "readings")
+
+
+RESPONSE_ARCHIVE = ("request STRUCT<request_id: BIGINT, source: STRING, request_key: STRING, requested_at: TIMESTAMP>, "
+                    "response STRUCT<status: INT, body: STRING, error: STRING>")
+
+
+def restore_responses(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Restore the log of fetched responses from JSON-array files into ``<target>/fetch_log``.
+
+    Unreadable pieces go to ``<target>/unreadable`` with the name of their file.
+    """
+    write_table(read_arrays(spark, folder, RESPONSE_ARCHIVE, target).select("request.*", "response.*"), f"{target}/fetch_log", mode="overwrite")
+    return spark.read.parquet(f"{target}/fetch_log")
+
+
 def failure_history(spark: SparkSession, folder: str) -> DataFrame:
     """Which keys keep failing, for how many days running and why.
 

@@ -53,8 +53,8 @@ def singleton_city_rows(staff: DataFrame) -> DataFrame:
 
 
 def staff_audit(staff: DataFrame, lo: int = 2016, hi: int = 2025) -> DataFrame:
-    """Violations per rule, five rows. An unparsable date violates both date
-    rules. The manager and city rules need the whole table, so their flags
+    """Violations per rule, five rows. An unparsable date violates the rules that
+    use it. The manager and city rules need the whole table, so their flags
     come from one anti join and one grouped count joined back on ``eid``."""
     birth, hire = parse_iso_date("birth_date"), parse_iso_date("hire_date")
     bad_dates = birth.isNull() | hire.isNull()
@@ -63,7 +63,7 @@ def staff_audit(staff: DataFrame, lo: int = 2016, hi: int = 2025) -> DataFrame:
     flagged = staff.join(orphans, "eid", "left").join(singles, "eid", "left")
     rules = [
         ("null_name", F.col("name").isNotNull()),
-        ("hire_year_2016_2025", ~bad_dates & ~F.year(hire).between(lo, hi)),
+        ("hire_year_2016_2025", hire.isNotNull() & ~F.year(hire).between(lo, hi)),
         ("born_after_hire", ~bad_dates & ~(birth > hire)),
         ("unknown_manager", F.col("_orphan").isNull()),
         ("singleton_city", F.col("_single").isNull()),
@@ -236,7 +236,7 @@ SINGLETON_CITIES_SQL = "SELECT city, min(eid) AS eid FROM staff GROUP BY city HA
 
 AUDIT_REPORT_SQL = f"""
 SELECT 'null_name' AS rule, count(*) FILTER (WHERE name IS NULL) AS violations FROM staff
-UNION ALL SELECT 'hire_year_2016_2025', count(*) FILTER (WHERE {_BIRTH} IS NULL OR {_HIRE} IS NULL
+UNION ALL SELECT 'hire_year_2016_2025', count(*) FILTER (WHERE {_HIRE} IS NULL
                                                      OR year({_HIRE}) BETWEEN 2016 AND 2025) FROM staff
 UNION ALL SELECT 'born_after_hire', count(*) FILTER (WHERE {_BIRTH} IS NULL OR {_HIRE} IS NULL
                                                  OR {_BIRTH} > {_HIRE}) FROM staff

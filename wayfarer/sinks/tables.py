@@ -8,6 +8,7 @@
 - ``dated_archive``: write records partitioned by a date column with dynamic
   partition overwrite, so rerunning a date replaces only that date.
 - ``replace_partition``: idempotent fact loading keyed by a batch id.
+- ``append_unseen``: append only rows whose key no other load brought.
 - ``replace_parts``: rewrite some partitions of a table, also those that become empty.
 - ``write_snapshot``: replace a whole table by adding a new version of it, so
   that a writer which stops halfway leaves the previous version readable.
@@ -34,6 +35,9 @@ class LoadRefused(RuntimeError):
 KEY_PART = "key_part"
 KEY_PARTS = 32
 
+# Fact tables name the load that brought each row.
+BATCH = "load_batch"
+
 # Times in JSON files keep their microseconds.
 JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -98,7 +102,9 @@ def create_keyed_table(df: DataFrame, target: str, key: Sequence[str], fmt: str
 def in_parts_of(table: DataFrame, batch: DataFrame, part: str) -> DataFrame:
     """The rows of ``table`` in the partitions that ``batch`` has rows for; no others are read."""
     # As many values as the batch touches folders of the table.
-    return table.where(F.col(part).isin([row[0] for row in batch.select(part).distinct().collect()]))
+    values = [row[0] for row in batch.select(part).distinct().collect()]
+    wanted = F.col(part).isin([v for v in values if v is not None])
+    return table.where(wanted | F.col(part).isNull() if None in values else wanted)
 
 
 def insert_if_absent(batch: DataFrame, target: str, key: Sequence[str], staging: str,
@@ -149,6 +155,25 @@ def replace_parts(df: DataFrame, table: str, partition_by: Sequence[str], emptie
         nothing.write.mode("overwrite").parquet(f"{table}/{folder}")
 
 
+def append_unseen(df: DataFrame, target: str, key: Sequence[str], day: str, batch_id: str) -> None:
+    """Append the rows of ``df`` whose key no other batch of ``target`` holds.
+
+    Rows with one key have one ``day``, and the table is partitioned by it, so
+    only the days of these rows are compared. Loading the same input again
+    adds nothing; naming the same batch again replaces that batch. ``df`` is
+    read more than once and should be stored.
+    """
+    part = [BATCH, day]
+    batch = df.withColumn(BATCH, F.lit(str(batch_id)))
+    loaded, emptied = read_if_exists(df.sparkSession, target, batch.schema), []
+    if loaded is not None:
+        others = in_parts_of(loaded.where(F.col(BATCH) != str(batch_id)), batch, day)
+        batch = materialize(batch.join(others.select(*key), list(key), "left_anti").select(*batch.columns))
+        before = loaded.where(F.col(BATCH) == str(batch_id)).select(*part).distinct()
+        emptied = [tuple(r) for r in before.join(batch.select(*part).distinct(), part, "left_anti").collect()]
+    replace_parts(batch, target, part, emptied)
+
+
 def latest_version(spark: SparkSession, table: str) -> int:
     """Number of the newest snapshot of ``table``; 0 when there is none."""
     stored = read_if_exists(spark, table)
