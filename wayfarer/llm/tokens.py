@@ -61,8 +61,9 @@ class WordEncoder(dict):
         first, word = unit[:1], unit[1:]
         if first == "\n" and word and not word[0].isspace():
             found = self[first] + self[word]
-        elif (letters := word.rstrip(_MARKS)) != word and letters.isalpha() and first in _LETTER_BEFORE:
-            # Marks after letters are a piece of their own; the word itself is often known.
+        elif (letters := word.rstrip(_MARKS)) != word and letters.lower().isalpha() and letters.isalpha() and first in _LETTER_BEFORE:
+            # Marks after letters are a piece of their own; the word itself is often known. (Some
+            # letters, such as İ, end in a combining mark in lower case, which stays with the marks.)
             found = self[first + letters] + self[word[len(letters):]]
         elif (first == " " and word.isalpha() and max(word) < _LATIN_END and "İ" not in word
               and is_normalized("NFC", word)):
