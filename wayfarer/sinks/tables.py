@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wayfarer.operators.relational import null_safe_join
 from wayfarer.session import materialize
 
 
@@ -122,7 +123,7 @@ def insert_if_absent(batch: DataFrame, target: str, key: Sequence[str], staging:
     new = materialize(with_key_part(batch, key)) if split else batch
     if existing is not None:
         stored = in_parts_of(existing, new, KEY_PART) if split else existing
-        new = new.join(stored.select(*key), list(key), "left_anti").select(*new.columns)
+        new = null_safe_join(new, stored.select(*key), key, "left_anti")
     write_table(new, staging, mode="overwrite", fmt=fmt)
     staged = spark.read.schema(new.schema).format(fmt).load(staging)
     write_table(staged, target, mode="append", fmt=fmt, partition_by=[KEY_PART] if split else ())
