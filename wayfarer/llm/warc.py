@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import re
+import struct
 import uuid
 import zlib
 from dataclasses import dataclass
@@ -26,6 +28,12 @@ SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest
 # Compressed bytes that one task reads; smaller files share a task.
 SPLIT_BYTES = 64 << 20
 CHUNK = 1 << 16
+# A gzip header with the extra field that WARC writers use for lengths: flags, time, system, size of the
+# extra fields, mark, size of this one, compressed length of the whole member, length of its content.
+MEMBER_HEAD = struct.Struct("<4sIBBH2sHII")
+WITH_EXTRA, SKIP_MARK = b"\x1f\x8b\x08\x04", b"sl"
+SHA1 = re.compile(r"sha1:([A-Za-z2-7]{32})")
+CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
 # Smaller payloads are stored each time.
 MIN_SHARED_BYTES = 1000
 
@@ -45,43 +53,90 @@ class Members:
     """The gzip members of an archive one after the other, each read only as far as asked."""
 
     def __init__(self, source):
-        self.source, self.rest = source, b""
+        self.source, self.at = source, 0
+        self.chunk, self.chunk_at = b"", 0
+
+    def ahead(self, least: int = 1) -> memoryview:
+        """Compressed bytes from the current place on; fewer than ``least`` only at the end of the file."""
+        if self.chunk_at + len(self.chunk) - self.at < least:
+            self.source.seek(self.at)
+            self.chunk, self.chunk_at = self.source.read(CHUNK), self.at
+        return memoryview(self.chunk)[self.at - self.chunk_at:]
 
     def next(self) -> bool:
         """Go to the next member; false at the end of the file."""
-        self.rest = self.rest or self.source.read(CHUNK)
         self.inflate = zlib.decompressobj(31)
-        return bool(self.rest)
+        head = bytes(self.ahead(MEMBER_HEAD.size)[:MEMBER_HEAD.size])
+        self.end = None
+        if len(head) == MEMBER_HEAD.size:
+            magic, *_, mark, _, length, _ = MEMBER_HEAD.unpack(head)
+            if (magic, mark) == (WITH_EXTRA, SKIP_MARK):
+                self.end = self.at + length
+        return bool(head)
 
     def read(self, size: int = 0) -> bytes:
         """More of the member's content, at most ``size`` bytes if given; empty at its end."""
         while not self.inflate.eof:
-            data = self.inflate.unconsumed_tail or self.rest or self.source.read(CHUNK)
+            data = self.ahead()
             if not data:
                 raise EOFError("the archive ends within a record")
-            if data is self.rest:
-                self.rest = b""
             out = self.inflate.decompress(data, size)
-            if self.inflate.eof:
-                self.rest = self.inflate.unused_data + self.rest
+            self.at += len(data) - len(self.inflate.unconsumed_tail) - len(self.inflate.unused_data)
             if out:
                 return out
         return b""
 
-    def until(self, mark: bytes) -> tuple[bytes, bytes]:
-        """Content up to ``mark``, and what was read beyond it."""
-        found = b""
+    def skip(self) -> None:
+        """Pass over the rest of the member, without inflating it where its header tells its length."""
+        if self.end is not None:
+            self.at = self.end
+        else:
+            while self.read():
+                pass
+
+    def until(self, mark: bytes, found: bytes = b"") -> tuple[bytes, bytes]:
+        """Content up to ``mark``, from ``found`` on, and what was read beyond it."""
         while mark not in found and (more := self.read(4096)):
             found += more
         head, _, beyond = found.partition(mark)
         return head, beyond
 
 
+def gzip_member(content: bytes) -> bytes:
+    """``content`` as a gzip member that tells its own length, unless that takes more than 32 bits."""
+    pack = zlib.compressobj(3, wbits=-15)
+    data = pack.compress(content) + pack.flush()
+    length = MEMBER_HEAD.size + len(data) + 8
+    if max(length, len(content)) >= 1 << 32:
+        pack = zlib.compressobj(3, wbits=31)
+        return pack.compress(content) + pack.flush()
+    head = MEMBER_HEAD.pack(WITH_EXTRA, 0, 0, 255, 12, SKIP_MARK, 8, length, len(content))
+    return head + data + struct.pack("<II", zlib.crc32(content), len(content))
+
+
 def header_fields(head: bytes) -> dict[str, str]:
     lines = head.decode("utf-8", "replace").split("\r\n")[1:]
     return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
 
 
+def unchunked(body: bytes) -> bytes:
+    """The content of an HTTP body sent in chunks, as far as it goes.
+
+    Some crawlers store the joined content and keep the header that announces
+    chunks; such a body is returned as it is.
+    """
+    parts, at = [], 0
+    while size := CHUNK_SIZE.match(body, at):
+        at = size.end() + int(size[1], 16)
+        parts.append(body[size.end():at])
+        if at == size.end() or at >= len(body):
+            return b"".join(parts)
+        if body[at:at + 2] != b"\r\n":
+            break
+        at += 2
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
 class WarcReader(DataSourceReader):
     def __init__(self, path: str, with_payload: bool):
         self.path, self.with_payload, self.wanted = path, with_payload, {}
@@ -100,9 +155,9 @@ class WarcReader(DataSourceReader):
         store, folder = pafs.FileSystem.from_uri(self.path)
         files = sorted((f for f in store.get_file_info(pafs.FileSelector(folder)) if f.base_name.endswith(".warc.gz")),
                        key=lambda f: f.path)
-        groups, size = [], SPLIT_BYTES
+        groups, size = [], 0
         for f in files:
-            if size + f.size > SPLIT_BYTES:
+            if not groups or size + f.size > SPLIT_BYTES:
                 groups.append(Files([]))
                 size = 0
             groups[-1].paths.append(f.path)
@@ -112,29 +167,34 @@ class WarcReader(DataSourceReader):
     def read(self, partition):
         store, _ = pafs.FileSystem.from_uri(self.path)
         for path in partition.paths:
-            with store.open_input_stream(path, compression=None) as source:
+            with store.open_input_file(path) as source:
                 members = Members(source)
                 while members.next():
                     head, beyond = members.until(b"\r\n\r\n")
                     fields = header_fields(head)
                     if all(fields.get(name) in values for name, values in self.wanted.items()):
                         yield self.record(fields, members, beyond)
-                    while members.read():  # the rest of an unwanted record is passed over, not kept
-                        pass
+                    members.skip()
 
-    def record(self, fields: dict[str, str], members: Members, found: bytes) -> tuple:
-        while b"\r\n\r\n" not in found and (more := members.read(4096)):
-            found += more
-        http, _, body = found.partition(b"\r\n\r\n")
-        size = int(header_fields(http).get("content-length", 0))
+    def record(self, fields: dict[str, str], members: Members, body: bytes) -> tuple:
+        size, http = int(fields.get("content-length", 0)), {}
+        if fields.get("content-type", "").startswith("application/http"):
+            head, body = members.until(b"\r\n\r\n", body)
+            http, size = header_fields(head), max(0, size - len(head) - 4)
         payload = None
-        if self.with_payload and fields["warc-type"] == "response":
+        chunked = "chunked" in http.get("transfer-encoding", "").lower()
+        if fields.get("warc-type") == "revisit":
+            size = int(http["content-length"]) if http.get("content-length", "").isdecimal() else None
+        elif self.with_payload or chunked:
             parts = [body]
             while more := members.read():
                 parts.append(more)
             payload = b"".join(parts)[:size]
-        digest = base64.b32decode(fields.get("warc-payload-digest", "").removeprefix("sha1:")).hex() or None
-        return (*(fields.get(h.lower()) for h in HEADERS.values()), digest, size, payload)
+            payload = unchunked(payload) if chunked else payload
+            size = len(payload)
+        digest = SHA1.fullmatch(fields.get("warc-payload-digest", ""))
+        return (*(fields.get(h.lower()) for h in HEADERS.values()), digest and base64.b32decode(digest[1].upper()).hex(), size,
+                payload if self.with_payload else None)
 
 
 class WarcWriter(DataSourceWriter):
@@ -148,8 +208,7 @@ class WarcWriter(DataSourceWriter):
         own = f"{folder}/.{name}"
         with store.open_output_stream(own, compression=None) as sink:
             for row in iterator:
-                pack = zlib.compressobj(3, wbits=31)
-                sink.write(pack.compress(record_bytes(row)) + pack.flush())
+                sink.write(gzip_member(record_bytes(row)))
         return Written(own, f"{folder}/{name}.warc.gz")
 
     def commit(self, messages):
@@ -181,8 +240,12 @@ class WarcSource(DataSource):
     """``spark.read.format("warc").load(folder)`` and ``df.write.format("warc").mode("append").save(folder)``.
 
     Reads one record per gzip member. Headers are parsed first; conditions on
-    the record's type, id, address or reference are tested on them, and other
-    payloads are skipped. ``option("payload", "false")`` skips all payloads.
+    the record's type, id, address or reference are tested on them, and the
+    payloads of other records are skipped: by seeking where the member tells its
+    length, as those written here do. ``option("payload", "false")`` skips all payloads.
+    A payload is all that follows the HTTP header, with chunks joined, or the whole
+    block of a record without one; revisits have none, and ``payload_bytes`` is
+    null for those that do not tell its size.
     Tasks write under a name of their own, which the commit makes visible.
     """
 
@@ -213,20 +276,21 @@ def archive_records(pages: DataFrame) -> DataFrame:
 
     Of pages with equal payloads of 1000 bytes or more, the one with the
     largest page_id is a response and the others revisit it. A null html is an
-    empty payload.
+    empty payload. Rows that share a page_id are records of their own, each judged
+    by its payload; those without page_id are responses without a record id.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    pages = pages.select("page_id", "url", payload.alias("payload"))
-    large = pages.where(F.octet_length("payload") >= MIN_SHARED_BYTES).select("page_id", F.sha1("payload").alias("payload_digest"))
+    pages = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("payload_digest"))
+    large = pages.where(F.octet_length("payload") >= MIN_SHARED_BYTES).select("page_id", "payload_digest")
     kept = large.groupBy("payload_digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1")
     # Joined on digests alone, so payloads are not moved to their copies.
-    revisits = large.join(kept, "payload_digest").where("page_id < kept").select("page_id", "kept").distinct()
+    revisits = large.join(kept, "payload_digest").where("page_id < kept").distinct()
     record_id = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
-    return pages.join(revisits, "page_id", "left").select(
+    return pages.join(revisits, ["page_id", "payload_digest"], "left").select(
         record_id("page_id").alias("record_id"),
         F.when(F.col("kept").isNull(), "response").otherwise("revisit").alias("record_type"),
         F.col("url").alias("target_uri"), record_id("kept").alias("refers_to"),
-        F.sha1("payload").alias("payload_digest"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        "payload_digest", F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.when(F.col("kept").isNull(), F.col("payload")).alias("payload"))
 
 
