@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,3 +152,16 @@ def test_json_text_must_be_one_value(spark):
     texts = ['{"a": 1}', " [1, 2] ", "1 2", '{"a": 1} x', "1, 2", "", "{"]
     rows = spark.createDataFrame([(t,) for t in texts], "t STRING")
     assert [r.ok for r in rows.select(js.parse("t").isNotNull().alias("ok")).collect()] == [True, True] + [False] * 5
+
+
+def test_kde_between_distant_values_equals_brute_force(spark):
+    """Grid points far from every value have density zero and are still listed."""
+    values = [i / 5000 for i in range(5000)] + [1e6]
+    rows = stats.kde(spark.createDataFrame([(v,) for v in values], "v DOUBLE"), "v", 30).orderBy("point_no").collect()
+    n, s = len(values), statistics.stdev(values)
+    h = s * n ** -0.2
+    for i, row in enumerate(rows):
+        x = -3 * h + i * (1e6 + 6 * h) / 29
+        want = sum(math.exp(-((x - v) / h) ** 2 / 2) for v in values) / (n * h * math.sqrt(2 * math.pi))
+        assert row.point_no == i and math.isclose(row.density, want, rel_tol=1e-6, abs_tol=1e-300)
+    assert len(rows) == 30 and min(r.density for r in rows) == 0
