@@ -7,9 +7,10 @@ input tables, and its result is written before the next stage reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfarer.llm import decontamination, packing, repeats, simhash, tokens, toxicity
-from wayfarer.session import run_folder
+from wayfarer.session import materialize, run_folder
 from wayfarer.sources.tables import read_table
 
 
@@ -20,15 +21,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group.
+    """Keep one document of each near-duplicate group, that with the smallest doc_id.
 
-    A repeated doc_id is kept once; documents without doc_id stay.
+    Texts that share a doc_id are documents of their own, and documents without
+    doc_id give way to others. Rows equal in doc_id and text stay once: the
+    first by their other columns.
     """
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    left = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    known = left.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    return known.unionByName(left.where("doc_id IS NULL"))
+    key = F.xxhash64("doc_id", "text")
+    rows = docs.groupBy(key.alias("_key"), "doc_id").agg(F.count("*").alias("n"))
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    members = materialize(groups.select(F.col("doc_id").alias("_key"), "component_id").distinct().join(rows, "_key"))
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.isnull("doc_id").alias("unknown"), "doc_id", "_key")).alias("first")).select("first._key")
+    left = docs.withColumn("_key", key).join(members.join(first, "_key", "left_anti").select("_key"), "_key", "left_anti")
+    repeated = members.where("n > 1").select("_key")
+    if repeated.isEmpty():
+        return left.select(docs.columns)
+    row = F.struct(*docs.columns)
+    once = left.join(repeated, "_key", "left_semi").groupBy("_key").agg(F.min_by(row, F.to_json(row)).alias("row"))
+    return left.join(repeated, "_key", "left_anti").select(docs.columns).unionByName(once.select("row.*"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
