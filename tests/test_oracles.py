@@ -4,7 +4,7 @@ import pytest
 
 from helpers import duck, same_rows
 from wayfarer.plans import breadcrumbs as bc
-from wayfarer.plans import county, staff
+from wayfarer.plans import county, service, staff
 
 TABLES = ["breadcrumbs", "trip_registry", "staff", "county_cases", "county_deaths", "county_census"]
 
@@ -22,6 +22,8 @@ CASES = [
     ("county_integration", county.county_integration, county.COUNTY_INTEGRATION_SQL),
     ("county_clean_counts", county.county_clean_counts, county.CLEAN_COUNTS_SQL),
     ("county_cases_summary", county.county_cases_summary, county.CASES_SUMMARY_SQL),
+    ("county_weekly_new", county.county_weekly_new, county.WEEKLY_NEW_SQL),
+    ("slow_spots", service.slow_spots, service.SLOW_SPOTS_SQL),
     ("staff_missing_names", staff.staff_missing_names, staff.MISSING_NAMES_SQL),
     ("staff_hire_year_range", staff.staff_hire_year_range, staff.HIRE_YEAR_RANGE_SQL),
     ("staff_birth_after_hire", staff.staff_birth_after_hire, staff.BIRTH_AFTER_HIRE_SQL),

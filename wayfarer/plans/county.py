@@ -68,6 +68,24 @@ def read_sources(spark: SparkSession, root: str):
             read_table(spark, root, "county_census"))
 
 
+def weekly_counts(cases: DataFrame, deaths: DataFrame) -> DataFrame:
+    """New cases and deaths per week of every county, state and the country, from cumulative counts.
+
+    A week's count is missing where either end is; corrections stay negative.
+    """
+    def weekly(df: DataFrame, name: str) -> DataFrame:
+        weeks = F.array(*[F.struct(F.to_date(F.lit(end), "'d'yyyyMMdd").alias("week_end"), (F.col(end) - F.col(start)).alias(name))
+                          for start, end in zip(WEEKS, WEEKS[1:])])
+        return df.select("state", rstrip_space("county_name").alias("county"), F.inline(weeks))
+
+    both = weekly(cases, "new_cases").unionByName(weekly(deaths, "new_deaths"), allowMissingColumns=True)
+    week, state, county = F.col("week_end"), F.col("state"), F.col("county")
+    level = F.when(F.grouping("state") == 1, "country").when(F.grouping("county") == 1, "state").otherwise("county")
+    return both.groupingSets([[week, state, county], [week, state], [week]], week, state, county).agg(
+        level.alias("level"), F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths")).select(
+        "level", "state", "county", "week_end", "new_cases", "new_deaths")
+
+
 # Jobs of (spark, root) ---------------------------------------------------------------------------
 
 def county_integration(spark: SparkSession, root: str) -> DataFrame:
@@ -100,6 +118,10 @@ def county_cases_summary(spark: SparkSession, root: str) -> DataFrame:
         F.max(v).alias("max"), F.avg(v).alias("mean"), F.sum(v).alias("total"), F.stddev_samp(v).alias("std"))
 
 
+def county_weekly_new(spark: SparkSession, root: str) -> DataFrame:
+    return weekly_counts(read_table(spark, root, "county_cases"), read_table(spark, root, "county_deaths"))
+
+
 def _state_case_sql() -> str:
     whens = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in STATE_NAMES.items())
     return f"CASE state {whens} END"
@@ -141,3 +163,13 @@ CASES_SUMMARY_SQL = "\nUNION ALL\n".join(
        avg({w}) AS mean, sum({w})::BIGINT AS total, stddev_samp({w}) AS std
 FROM county_cases WHERE regexp_replace(county_name, '\\s+$', '') <> '{UNALLOCATED}' AND {_state_case_sql()} IS NOT NULL"""
     for w in WEEKS)
+
+WEEKLY_NEW_SQL = """
+WITH weekly AS (""" + " UNION ALL ".join(
+    f"""SELECT state, regexp_replace(county_name, '\\s+$', '') AS county, strptime('{end}', 'd%Y%m%d')::DATE AS week_end,
+       {f"{end} - {start}" if table == "county_cases" else "NULL"} AS c, {f"{end} - {start}" if table == "county_deaths" else "NULL"} AS d
+FROM {table}""" for table in ("county_cases", "county_deaths") for start, end in zip(WEEKS, WEEKS[1:])) + """)
+SELECT CASE WHEN grouping(state) = 1 THEN 'country' WHEN grouping(county) = 1 THEN 'state' ELSE 'county' END AS level,
+       state, county, week_end, sum(c)::BIGINT AS new_cases, sum(d)::BIGINT AS new_deaths
+FROM weekly GROUP BY GROUPING SETS ((week_end, state, county), (week_end, state), (week_end))
+"""

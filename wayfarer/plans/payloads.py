@@ -10,15 +10,18 @@ Each job filters on ``source`` first, so the Parquet scan skips the rest.
 from __future__ import annotations
 
 import logging
+import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions import json as js
 from wayfarer.functions.columns import split_to_columns
-from wayfarer.plans.loading import read_arrays, utc_date
-from wayfarer.session import run_folder
-from wayfarer.sinks.tables import dated_archive, write_table
+from wayfarer.plans import breadcrumbs as bc
+from wayfarer.plans.loading import SERVICE_DAY, read_arrays, split_by_registry, utc_date
+from wayfarer.session import materialize, run_folder
+from wayfarer.sinks.tables import append_unseen, dated_archive, read_if_exists, write_table
 from wayfarer.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -92,6 +95,30 @@ def fetch_error_log(spark: SparkSession, root: str, target: str | None = None) -
         "request_id", "request_key", "fetch_date", "status", "reason")
 
 
+def fetched_readings_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the readings of stored vehicle responses; returns both tables, with ``loaded`` for the facts.
+
+    Tables under ``target``: ``archive`` (raw readings by fetch date), ``errors``
+    (failed fetches), ``breadcrumb`` (readings of registered trips) and
+    ``orphan_readings`` (the others). A reading is known by its response and
+    its place there; loading the same responses again adds nothing.
+    """
+    target = target or run_folder(spark, "fetched_readings_load")
+    key, batch = ["request_id", "pos"], uuid.uuid4().hex
+    readings = fetch_route_responses(spark, root, f"{target}/archive")
+    fetch_error_log(spark, root, f"{target}/errors")
+    clean = bc.clean_breadcrumbs(readings.withColumn("msg_id", F.struct(*key)))
+    tagged = materialize(split_by_registry(clean, read_table(spark, root, "trip_registry")).select(
+        "msg_id.*", *bc.CLEAN_COLUMNS[1:], F.to_date("tstamp").alias(SERVICE_DAY), "_known"))
+    tables = {f"{target}/breadcrumb": True, f"{target}/orphan_readings": False}
+    for table, known in tables.items():
+        append_unseen(tagged.where(F.col("_known") == known).drop("_known"), table, key, SERVICE_DAY, batch)
+    facts, orphans = (read_if_exists(spark, table, tagged.drop("_known").schema) for table in tables)
+    stored = [df.select(*key, *bc.CLEAN_COLUMNS[1:], F.lit(known).alias("loaded"))
+              for df, known in ((facts, True), (orphans, False)) if df is not None]
+    return reduce(DataFrame.unionByName, stored) if stored else tagged.drop(SERVICE_DAY).withColumnRenamed("_known", "loaded")
+
+
 def load_vehicle_answers(last: DataFrame, target: str) -> DataFrame:
     """Write what the vehicles' last outcomes hold: ``<target>/readings`` and, for failed requests, ``<target>/errors``.
 

@@ -123,6 +123,11 @@ def section_table(rows: DataFrame) -> DataFrame:
 
 def positional_rows(pages: DataFrame) -> DataFrame:
     """Typed stop events by cell position (see module docstring)."""
+    return dated_events(pages).drop("service_date")
+
+
+def dated_events(pages: DataFrame) -> DataFrame:
+    """``positional_rows`` with the ``service_date`` of their page."""
     dated = with_banner(pages)
     heads = html.elements(F.col("_page"), "h2")
     tables = F.regexp_extract_all(F.col("_page"), F.lit(r"(?is)<table\b.*?</table\s*>"), 0)
@@ -151,7 +156,7 @@ def positional_rows(pages: DataFrame) -> DataFrame:
     typed = typed.dropna(subset=["vehicle_number", "_arrive", "ons", "offs"])
     tstamp = F.timestamp_add("SECOND", F.col("_arrive"), F.col("service_date").cast("timestamp_ntz"))
     return typed.select("page_id", "section", "row_no", "trip_id", "vehicle_number", tstamp.alias("tstamp"),
-                        "location_id", "ons", "offs")
+                        "location_id", "ons", "offs", "service_date")
 
 
 # Trip loader checks ----------------------------------------------------------------------------
