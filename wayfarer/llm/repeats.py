@@ -1,14 +1,11 @@
-"""Removing passages that an earlier document already holds, by prefix-partitioned suffix trees.
-
-A suffix is a document's text from one of its words on. Only repeats of at
-least ``window`` words count, so suffixes are cut at that depth and each is
-carried as one 64-bit label of its path. Suffixes are dealt into groups by
-their first words: by one word where few suffixes begin with it, by three or by
-the whole window where many do, so that each group fits in a task's memory.
-Within a group, sorting the labels builds the subtree's lower end: leaves with
-equal labels hang under one internal node of depth ``window``, and the node's
-smallest document keeps the passage. Neighbouring windows join up to maximal
-repeats when they are cut from the text.
+"""Removing passages that an earlier document already holds, by hashes of word windows.
+
+Every run of ``window`` words is carried as one 64-bit hash. Runs are dealt into
+groups by their first words: by one word where few runs begin with it, by three
+or by the whole window where many do, so that each group fits in a task's
+memory. Within a group the hashes are sorted, and of equal ones the smallest
+document keeps the passage. Neighbouring windows join up to whole repeats when
+they are cut from the text. Hashes are not compared word by word.
 """
 
 from __future__ import annotations
