@@ -69,3 +69,34 @@ def test_text_helpers(spark):
     assert tuple(parts.collect()[0]) == ("1", "2", None)
     rest = spark.createDataFrame([("1,2,3",)], "t STRING").select(*split_to_columns("t", ",", ["a", "b"]))
     assert tuple(rest.collect()[0]) == ("1", "2,3")
+
+
+def test_json_array_scan_reads_long_files_in_blocks(spark):
+    """Made-up files cut into blocks of 300 bytes: records on one line, over many lines, and one that spans blocks."""
+    folder = tempfile.mkdtemp(prefix="wayfarer-test-")
+    records = [{"id": i, "in": {"v": text * (i % 5)}} for i, text in enumerate(["{\"", "}, {", "a\nb\\", "é]", ""] * 12)]
+    records[30]["tags"] = list(range(400))
+    tight = ",\n".join(json.dumps(r) for r in records)
+    files = {"lines.json": f"[{tight}]", "indented.json": json.dumps(records, indent=1), "joined.json": json.dumps(records, indent=1).replace("},\n {", "}, {"),
+             "cut.json": f"[{tight}"[:-9], "text.json": "<html>\n" + "busy {\n" * 99, "after.json": f"[{tight}]\n" + "[1]\n" * 200}
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "300")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 30
+        found, rejects = json_array_scan(spark, folder, "id BIGINT, in STRUCT<v: STRING>")
+        got, bad = {}, {}
+        for r in found.collect():
+            got.setdefault(os.path.basename(r.file), []).append((r.id, r["in"].v))
+        for r in rejects.collect():
+            bad.setdefault(os.path.basename(r.file), []).append(r.piece)
+    finally:
+        spark.conf.set(setting, before)
+    want = [(r["id"], r["in"]["v"]) for r in records]
+    assert {name: sorted(rows) for name, rows in got.items()} == {
+        "lines.json": want, "indented.json": want, "joined.json": want, "cut.json": want[:-1], "after.json": want}
+    assert set(bad) == {"cut.json", "text.json", "after.json"} and len(bad["cut.json"]) == 1
+    assert "".join(bad["after.json"]).count("[1]") == 200 and "\n".join(bad["text.json"]).count("busy {") == 99
