@@ -1,6 +1,7 @@
 """Replay safety of the writers and the loading jobs."""
 
 import json
+import os
 import tempfile
 
 import pytest
@@ -134,6 +135,13 @@ def test_decoded_messages_equal_the_published_readings(spark, odd):
     assert spark.read.parquet(dead_letter).count() == 0
 
 
+def test_a_topic_takes_far_less_room_than_the_text_of_its_messages(spark, small):
+    topic = fresh() + "/topic"
+    text = loading.readings_publish(spark, small, topic).selectExpr("sum(length(message))").first()[0]
+    stored = sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(topic) for f in files)
+    assert stored < text / 4
+
+
 def test_malformed_messages_go_to_dead_letters(spark):
     # Made-up messages for the test: one well-formed, one per dead-letter reason.
     good = {c: 1 for c in bc.READING_COLUMNS} | {"opd_date": "04MAR2024:00:00:00", "gps_hdop": 0.5,

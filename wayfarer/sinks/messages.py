@@ -4,7 +4,8 @@ A message is one UTF-8 JSON object per row; NULL values are written as JSON
 ``null`` instead of being dropped. A topic is a folder of records with a
 ``key`` and a ``value`` column, the same shape a Kafka sink takes, so the
 format is a parameter and a Kafka connector can be dropped in where one is
-installed.
+installed. By default it holds compressed Parquet files, since the field names
+that every message repeats make up most of its text.
 """
 
 from __future__ import annotations
@@ -23,11 +24,14 @@ def json_message(columns: Sequence[str | Column]) -> Column:
     return F.to_json(F.struct(*cols), JSON_OPTIONS)
 
 
-def publish(df: DataFrame, key: Column, value: Column, topic: str, fmt: str = "json") -> str:
+def publish(df: DataFrame, key: Column, value: Column, topic: str, fmt: str = "parquet") -> str:
     """Write one record per row to ``topic`` and return the folder that holds what
     this call published. Readers of the topic folder see every publish."""
     publish_id = uuid.uuid4().hex
     records = df.select(key.alias("key"), value.alias("value"))
     folder = f"{topic}/publish_id={publish_id}"
-    records.write.mode("append").format(fmt).save(folder)
+    writer = records.write.mode("append").format(fmt)
+    if fmt == "parquet":
+        writer = writer.option("compression", "zstd")
+    writer.save(folder)
     return folder
