@@ -142,6 +142,12 @@ def test_a_topic_takes_far_less_room_than_the_text_of_its_messages(spark, small)
     assert stored < text / 4
 
 
+def test_messages_are_decoded_once(spark, small):
+    out = loading.readings_decode(spark, small)
+    assert out.count() == bc.distinct_messages(bc.read_breadcrumbs(spark, small)).count()
+    assert all("/decoded/" in file for file in out.inputFiles())
+
+
 def test_malformed_messages_go_to_dead_letters(spark):
     # Made-up messages for the test: one well-formed, one per dead-letter reason.
     good = {c: 1 for c in bc.READING_COLUMNS} | {"opd_date": "04MAR2024:00:00:00", "gps_hdop": 0.5,
