@@ -10,6 +10,7 @@ from wayfarer.sinks.tables import create_keyed_table
 from wayfarer.sources.tables import read_table
 from wayfarer.streaming import breadcrumbs as stream_bc
 from wayfarer.streaming.messages import message_counts, start_counts
+from wayfarer.streaming import trips as stream_trips
 from wayfarer.streaming.speeds import current_speeds, start_speeds
 from wayfarer.streaming.trips import start_trip_dimension
 
@@ -125,6 +126,15 @@ def test_trip_dimension_stream_equals_insert_if_absent(spark, small):
     assert rows(spark.read.parquet(trip_table), stops.TRIP_COLUMNS) == rows(expected, stops.TRIP_COLUMNS)
 
 
+def test_pages_of_a_batch_are_parsed_by_all_cores(spark, small, monkeypatch):
+    base, seen = tempfile.mkdtemp(prefix="wayfarer-test-"), []
+    monkeypatch.setattr(stream_trips, "pages_to_trips", lambda p: seen.append(p.rdd.getNumPartitions()) or stops.pages_to_trips(p))
+    pages = read_table(spark, small, "stop_pages").coalesce(1)
+    stream_trips.load_page_batch(pages, 0, f"{base}/trip", base)
+    assert seen == [spark.sparkContext.defaultParallelism]
+    assert spark.read.parquet(f"{base}/trip").count() == stops.pages_to_trips(pages).count()
+
+
 def test_message_counts_survive_restart(spark, small):
     base = tempfile.mkdtemp(prefix="wayfarer-test-")
     log = read_table(spark, small, "fetch_log")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.plans.loading import utc_date
-from wayfarer.plans.stops import pages_to_trips
+from wayfarer.plans.stops import pages_to_trips, spread
 from wayfarer.sinks.tables import insert_if_absent, write_table
 
 
@@ -22,7 +22,7 @@ def load_page_batch(batch: DataFrame, batch_id: int, trip_table: str, target: st
         return
     archived = batch.withColumns({"ingest_date": utc_date(F.col("fetched_at")), "batch_id": F.lit(batch_id)})
     write_table(archived, f"{target}/archive", mode="overwrite", fmt="json", partition_by=["ingest_date", "batch_id"])
-    insert_if_absent(pages_to_trips(batch), trip_table, ["trip_id"], f"{target}/_inserted/batch_id={batch_id}")
+    insert_if_absent(pages_to_trips(spread(batch)), trip_table, ["trip_id"], f"{target}/_inserted/batch_id={batch_id}")
 
 
 def start_trip_dimension(pages_stream: DataFrame, trip_table: str, target: str, checkpoint: str, **trigger):
