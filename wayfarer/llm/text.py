@@ -35,12 +35,13 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             start = stop
 
 
-def map_text(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema) -> DataFrame:
+def map_text(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema,
+             limit: int = SLICE_BYTES) -> DataFrame:
     """Apply ``fn`` to every bounded slice of ``df``, which has a ``text`` column."""
     ship_package(df.sparkSession)
 
     def run(batches):
-        for part in slices(batches):
+        for part in slices(batches, limit=limit):
             out = fn(part)
             if out is not None and out.num_rows:
                 yield out
