@@ -73,6 +73,27 @@ def test_trips_decoded_first_wins(spark, root):
     assert got == [(100, 12, 4001, "Weekday", "Out")]
 
 
+def test_headers_are_looked_up_once_per_table(spark, root):
+    plan = stops.stop_pages_to_trips(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    per_row, per_table = plan.split("Generate explode(", 1)
+    assert "array_position" not in per_row and per_table.count("array_position") >= 4
+    assert per_table.count("<th\\b") == 1
+
+
+def test_absent_repeated_and_empty_headers(spark):
+    names = ["route_number", "vehicle_number", "direction", "service_key", "route_number", ""]
+    head = "<tr>" + "".join(f"<th>{name}</th>" for name in names) + "</tr>"
+    cells = "<tr>" + "".join(f"<td>{text}</td>" for text in ["1", "4001", "0", "W", "2", "x"]) + "</tr>"
+    page = ("<h1>stop data for 2024-03-05</h1><h2>Stop events for BUS_TRIP 1</h2><table>" + head + cells + "</table>"
+            "<h2>Stop events for BUS_TRIP 2</h2><table><tr></tr><tr></tr></table>")
+    pages = spark.createDataFrame([(1, "4001", dt.datetime(2024, 3, 6), page), (2, None, None, None), (3, "4001", None, "")],
+                                  "page_id BIGINT, vehicle_key STRING, fetched_at TIMESTAMP, html STRING")
+    rows = stops.section_table(stops.section_rows(pages)).orderBy("section").collect()
+    # The later of two equal headers counts; a table without headers has rows without cells.
+    assert [(r.trip_number, r.route_number, r.vehicle_number, r.arrive_time) for r in rows] == [(1, "2", "4001", None), (2, None, None, None)]
+    assert [tuple(r) for r in stops.pages_to_trips(pages).collect()] == [(1, 2, 4001, "Weekday", "Out")]
+
+
 def test_positional_rows(spark, root):
     rows = stops.stop_positional_tables(spark, root).orderBy("section", "row_no").collect()
     got = [(r.section, r.row_no, r.trip_id, r.vehicle_number, r.location_id, r.ons) for r in rows]

trip_details_fill: look up a stop table's headers once per table

Symptom: trip_details_fill took 21.7 CPU seconds for 1,200 stop pages (2.8 for 120), nearly all in the task that extracts and checks table rows.
Evidence: the filter on the checks is pushed below the projection that picks the cells, so every check searched the table's header names again for every row; extraction took 2.7 s without this filter and 9.2 s with it.
Fix: the places of the wanted headers are found once per table and go along with its rows, so that picking a cell is an index access; all jobs on stop sections use it.
Effect: at 1 GB of input CPU 530 -> 373 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 37 -> 21 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 2044 -> 1038 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 216 -> 93 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 536 -> 366 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -9,6 +9,7 @@ and once, so that ``&amp;lt;`` becomes ``&lt;``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -89,10 +90,18 @@ def header_names(table: str | Column) -> Column:
     return row_cells(table, "th")
 
 
-def named_cell(names: Column, cells: Column, name: str) -> Column:
-    """Cell under header ``name``; when names repeat, the later one wins."""
-    last = F.size(names) - F.array_position(F.reverse(names), F.lit(name))
-    return F.when(F.array_contains(names, F.lit(name)), F.get(cells, last.cast("int")))
+def header_places(names: Column, wanted: Sequence[str]) -> Column:
+    """Struct with the 0-based place of each ``wanted`` header, NULL where it
+    is absent; when names repeat, the later one wins."""
+    def place(name: str) -> Column:
+        last = F.size(names) - F.array_position(F.reverse(names), F.lit(name))
+        return F.when(F.array_contains(names, F.lit(name)), last.cast("int"))
+    return F.struct(*[place(name).alias(name) for name in wanted])
+
+
+def named_cell(places: Column, cells: Column, name: str) -> Column:
+    """Cell under header ``name``, which ``header_places`` has looked up."""
+    return F.get(cells, places[name])
 
 
 def hrefs(html: str | Column) -> Column:

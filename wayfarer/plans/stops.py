@@ -86,7 +86,8 @@ def kept_rows(table: Column, names: Column, keep) -> Column:
 
 def section_rows(pages: DataFrame) -> DataFrame:
     """One row per kept table row of each matching section, with the table's
-    header names and the row's cells (all of them)."""
+    header names, the ``places`` of ``SECTION_CELLS`` among them, and the row's
+    cells (all of them). Headers are looked up once per table, not per row."""
     dated = with_banner(pages, "fetched_at")
     tokens = F.regexp_extract_all(F.col("_page"), F.lit(r"(?is)(<h2\b[^>]*>.*?</h2\s*>|<table\b.*?</table\s*>)"), 1)
     dated = dated.select("page_id", "fetched_at", "service_date", tokens.alias("_tok"))
@@ -109,15 +110,16 @@ def section_rows(pages: DataFrame) -> DataFrame:
         "page_id", "fetched_at", "service_date", (F.col("_s") + 1).cast("int").alias("section"),
         F.col("_sec.trip").try_cast("bigint").alias("trip_number"), F.col("_sec.table").alias("_table"),
         html.header_names(F.col("_sec.table")).alias("names"))
-    rows = per_section.select(
-        "page_id", "fetched_at", "service_date", "section", "trip_number", "names",
+    placed = per_section.withColumn("places", html.header_places(F.col("names"), SECTION_CELLS))
+    rows = placed.select(
+        "page_id", "fetched_at", "service_date", "section", "trip_number", "names", "places",
         F.explode(kept_rows(F.col("_table"), F.col("names"), lambda c, n: F.size(c) == F.size(n))).alias("_row"))
-    return rows.select("page_id", "fetched_at", "service_date", "section", "trip_number", "names",
+    return rows.select("page_id", "fetched_at", "service_date", "section", "trip_number", "names", "places",
                        "_row.row_no", "_row.cells")
 
 
 def section_table(rows: DataFrame) -> DataFrame:
-    named = [html.named_cell(F.col("names"), F.col("cells"), c).alias(c) for c in SECTION_CELLS]
+    named = [html.named_cell(F.col("places"), F.col("cells"), c).alias(c) for c in SECTION_CELLS]
     return rows.select("page_id", "trip_number", "service_date", "section", "row_no", *named)
 
 
@@ -175,7 +177,7 @@ def checked_sections(pages: DataFrame) -> DataFrame:
     """Section rows with the named cells and ``reason``, the first trip-loader
     check they fail (NULL when they pass)."""
     rows = section_rows(pages)
-    named = [html.named_cell(F.col("names"), F.col("cells"), c).alias(c) for c in SECTION_CELLS]
+    named = [html.named_cell(F.col("places"), F.col("cells"), c).alias(c) for c in SECTION_CELLS]
     return (rows.select("page_id", "fetched_at", "trip_number", "section", "row_no", *named)
             .withColumn("reason", first_failure(trip_rules())))
 
